@@ -21,7 +21,7 @@ from eventloom.functions.text import col_of
 SITE_ZONE = "America/Chicago"
 
 _TIME_RE = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-            r"(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?)?$")
+            r"(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?)?\z")
 
 
 

@@ -1,31 +1,24 @@
 """Classifier features: cleaned text, clock and venue-kind flags, TF-IDF and scaling.
 
-TF-IDF is computed per row with array functions when the vocabulary is small
-enough to inline (a saved model's vocabulary): no shuffle, and the weights stay
-on the event row.  Larger vocabularies go through a join of the exploded terms
-with the vocabulary table instead.
+A saved model's vocabulary is a bounded artifact, so TF-IDF against it is a
+per-row projection: the vocabulary travels with the plan as a map literal and
+term counting, weighting and normalization use Spark's array functions.  No
+shuffle, no Python worker.  Fitting a vocabulary is a distributed
+``explode`` / ``groupBy`` over the documents.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.functions.text import (
-    strip_boilerplate,
-    tokens,
-    unigrams_and_bigrams,
-    whole_word,
-)
+from eventloom.functions.text import strip_boilerplate, tokens, unigrams_and_bigrams, whole_word
 from eventloom.functions.times import SITE_ZONE, with_time
 
 NUMERIC_FEATURES = ("hour", "is_weekend", "venue_library", "venue_park", "venue_church", "venue_museum")
 
-# Vocabularies up to this size are inlined into the row expression.
-MAX_INLINE_VOCAB = 20_000
+# A saved vocabulary larger than this is refused: it would no longer fit in the plan.
+MAX_VOCABULARY = 200_000
 
 
 def _flag(c: Column) -> Column:
@@ -59,10 +52,15 @@ def terms_col(text: str | Column) -> Column:
     return unigrams_and_bigrams(tokens(text))
 
 
-def fit_vocabulary(df: DataFrame, text: str = "text", min_df: int = 2, max_df: float = 0.9) -> DataFrame:
-    """Terms with document frequency in [min_df, max_df * N] and idf = ln((1+N)/(1+df)) + 1."""
-    n_docs = df.select(F.count(F.lit(1)).alias("n_docs"))
-    dfs = (df.select(F.explode(F.array_distinct(terms_col(text))).alias("term"))
+def fit_vocabulary(docs: DataFrame, text: str = "text", min_df: int = 2, max_df: float = 0.9) -> DataFrame:
+    """Terms with document frequency in [min_df, max_df * N] and idf = ln((1+N)/(1+df)) + 1.
+
+    Each document contributes each of its distinct terms once; the term counts
+    are a partial/final hash aggregate, and N is a one-row aggregate joined by
+    broadcast.
+    """
+    n_docs = docs.select(F.count(F.lit(1)).alias("n_docs"))
+    dfs = (docs.select(F.explode(F.array_distinct(terms_col(text))).alias("term"))
            .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
     return (dfs.crossJoin(F.broadcast(n_docs))
             .filter((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df) * F.col("n_docs")))
@@ -70,72 +68,53 @@ def fit_vocabulary(df: DataFrame, text: str = "text", min_df: int = 2, max_df: f
                     (F.log((1 + F.col("n_docs")) / (1 + F.col("df"))) + 1).alias("idf")))
 
 
-def _count_terms(arr, lookup: dict) -> dict:
-    counts: dict = {}
-    if arr is None:
-        return counts
-    for t in arr:
-        if t in lookup:
-            counts[t] = counts.get(t, 0) + 1
-    return counts
+def _map_literal(keys: list[str], values: list[float]) -> Column:
+    if not keys:
+        return F.create_map().cast("map<string,double>")
+    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
+                             F.array(*[F.lit(float(v)) for v in values]))
 
 
-def inline_tfidf(terms: Column, vocab_terms: list[str], idfs: list[float],
-                 coefs: list[float] | None = None) -> tuple[Column, Column]:
-    """Per-row TF-IDF over a bounded vocabulary shipped with the task.
-
-    Returns (struct<terms: array<string>, weights: array<double>> of
-    L2-normalized weights in first-occurrence order, dot product of the
-    weights with ``coefs``).  Weight = (1 + ln tf) * idf.  The terms are made
-    on the JVM; only the counting runs in an Arrow-batched pandas function,
-    which is linear in the number of terms of a row.
+def with_tfidf(df: DataFrame, terms: str | Column, vocab_terms: list[str], idfs: list[float],
+               coefs: list[float] | None = None, prefix: str = "tfidf") -> DataFrame:
+    """Adds ``{prefix}_terms`` (distinct known terms, first-occurrence order),
+    ``{prefix}_weights`` (L2-normalized ``(1 + ln tf) * idf``) and, with
+    ``coefs``, ``{prefix}_dot`` (weights times coefficients; 0 with no term).
     """
-    lookup = {t: (float(i), float(c) if coefs else 0.0)
-              for t, i, c in zip(vocab_terms, idfs, coefs or [0.0] * len(vocab_terms))}
-
-    @F.pandas_udf("terms array<string>, weights array<double>")
-    def weights_udf(col: pd.Series) -> pd.DataFrame:
-        out_t, out_w = [], []
-        for arr in col:
-            counts = _count_terms(arr, lookup)
-            raw = [(t, (1.0 + math.log(n)) * lookup[t][0]) for t, n in counts.items()]
-            norm = math.sqrt(sum(w * w for _, w in raw))
-            out_t.append([t for t, _ in raw])
-            out_w.append([w / norm if norm > 0 else 0.0 for _, w in raw])
-        return pd.DataFrame({"terms": out_t, "weights": out_w})
-
-    @F.pandas_udf("double")
-    def dot_udf(col: pd.Series) -> pd.Series:
-        out = []
-        for arr in col:
-            counts = _count_terms(arr, lookup)
-            sq = dot = 0.0
-            for t, n in counts.items():
-                idf, c = lookup[t]
-                w = (1.0 + math.log(n)) * idf
-                sq += w * w
-                dot += w * c
-            out.append(dot / math.sqrt(sq) if sq > 0 else 0.0)
-        return pd.Series(out, dtype="float64")
-
-    # Nondeterministic so that filters on the score are not pushed below it,
-    # which would evaluate the Python function twice.
-    return weights_udf.asNondeterministic()(terms), dot_udf.asNondeterministic()(terms)
-
-
-def tfidf_by_join(df: DataFrame, vocabulary: DataFrame, text: str = "text", key: str = "row_id") -> DataFrame:
-    """Long-table TF-IDF (key, term, weight) for vocabularies too large to inline."""
-    occ = df.select(key, F.explode(terms_col(text)).alias("term")).join(
-        vocabulary.select("term", "idf"), "term")
-    tf = occ.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"), F.first("idf").alias("idf"))
-    raw = tf.withColumn("w", (1 + F.log(F.col("tf").cast("double"))) * F.col("idf"))
-    from pyspark.sql import Window
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(key)))
-    return raw.select(key, "term", (F.col("w") / norm).alias("weight"))
+    if len(vocab_terms) > MAX_VOCABULARY:
+        raise ValueError(f"vocabulary of {len(vocab_terms)} terms exceeds {MAX_VOCABULARY}")
+    idf_map = _map_literal(vocab_terms, idfs)
+    known = f"_{prefix}_known"
+    t, w = f"{prefix}_terms", f"{prefix}_weights"
+    df = df.withColumn(known, F.filter(F.col(terms) if isinstance(terms, str) else terms,
+                                       lambda x: F.try_element_at(idf_map, x).isNotNull()))
+    df = df.withColumn(t, F.array_distinct(F.col(known)))
+    raw = F.transform(F.col(t), lambda u: (F.lit(1.0) + F.log(
+        F.size(F.filter(F.col(known), lambda k: k == u)).cast("double"))) * F.try_element_at(idf_map, u))
+    df = df.withColumn(f"_{prefix}_raw", raw)
+    norm = F.sqrt(F.aggregate(F.col(f"_{prefix}_raw"), F.lit(0.0), lambda acc, x: acc + x * x))
+    df = df.withColumn(f"_{prefix}_norm", norm)
+    df = df.withColumn(w, F.transform(F.col(f"_{prefix}_raw"), lambda x: x / F.col(f"_{prefix}_norm")))
+    if coefs is not None:
+        coef_map = _map_literal(vocab_terms, coefs)
+        dot = F.aggregate(F.zip_with(F.col(t), F.col(w), lambda u, x: x * F.try_element_at(coef_map, u)),
+                          F.lit(0.0), lambda acc, x: acc + x)
+        df = df.withColumn(f"{prefix}_dot", dot)
+    return df.drop(known, f"_{prefix}_raw", f"_{prefix}_norm")
+
+
+def explode_tfidf(df: DataFrame, key: str, prefix: str = "tfidf") -> DataFrame:
+    """Long (key, term, weight) rows from the arrays of ``with_tfidf``."""
+    return (df.select(key, F.explode(F.arrays_zip(F.col(f"{prefix}_terms").alias("term"),
+                                                  F.col(f"{prefix}_weights").alias("weight"))).alias("p"))
+            .select(key, F.col("p.term").alias("term"), F.col("p.weight").alias("weight")))
 
 
 def scale_features(features: DataFrame, cols=NUMERIC_FEATURES) -> DataFrame:
-    """Population standard deviation of each numeric feature; scale is it, or 1 when 0."""
+    """Population standard deviation of each numeric feature; scale is it, or 1 when 0.
+
+    One global aggregate (partial per task, one small final merge).
+    """
     agg = features.agg(*[F.stddev_pop(F.col(c).cast("double")).alias(c) for c in cols])
     stack = F.expr("stack({n}, {args}) as (feature, stddev_pop)".format(
         n=len(cols), args=", ".join(f"'{c}', `{c}`" for c in cols)))

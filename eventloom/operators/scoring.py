@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.operators.features import (
-    MAX_INLINE_VOCAB,
+    MAX_VOCABULARY,
     NUMERIC_FEATURES,
     build_features,
-    inline_tfidf,
+    explode_tfidf,
     terms_col,
-    tfidf_by_join,
+    with_tfidf,
 )
 from eventloom.functions.text import strip_boilerplate
 from eventloom.sources.tables import collect_bounded
@@ -46,7 +46,7 @@ class LinearModel:
 def load_model(model_terms: DataFrame, version: str = DEFAULT_VERSION) -> LinearModel:
     """Collect one model version (a bounded artifact) to build scoring expressions."""
     rows = collect_bounded(model_terms.filter(F.col("model_version") == version).dropDuplicates(),
-                           MAX_INLINE_VOCAB + 100, f"model {version}")
+                           MAX_VOCABULARY + 100, f"model {version}")
     if not rows:
         raise ValueError(f"model version {version} not found")
     m = LinearModel(version)
@@ -82,34 +82,16 @@ def numeric_score(model: LinearModel) -> Column:
 def score_events(events: DataFrame, model: LinearModel, keep_features: bool = False) -> DataFrame:
     """Adds ``decision_score`` = w . x + b; rows without a known term are still scored.
 
-    TF-IDF is computed on each row against the model's (bounded) vocabulary,
-    so scoring is a projection: no shuffle and no join back to the events.
+    TF-IDF is computed on each row against the model's bounded vocabulary, so
+    scoring is a projection: no shuffle and no join back to the events.
     """
-    if len(model.terms) > MAX_INLINE_VOCAB:
-        return _score_by_join(events, model, keep_features)
     df = build_features(events)
-    df = df.withColumn("_terms", terms_col("text"))
-    _, text_score = inline_tfidf(F.col("_terms"), model.terms, model.idfs, model.term_weights)
-    df = df.withColumn("decision_score", text_score + numeric_score(model) + F.lit(model.intercept))
-    df = df.drop("_terms")
+    df = with_tfidf(df, terms_col("text"), model.terms, model.idfs, model.term_weights, prefix="_tf")
+    df = df.withColumn("decision_score", F.col("_tf_dot") + numeric_score(model) + F.lit(model.intercept))
+    df = df.drop("_tf_terms", "_tf_weights", "_tf_dot")
     return df if keep_features else df.drop("text", *NUMERIC_FEATURES)
 
 
-def _score_by_join(events: DataFrame, model: LinearModel, keep_features: bool) -> DataFrame:
-    """Scoring for vocabularies too large to inline: long TF-IDF joined to the weights."""
-    df = build_features(events)
-    vocab = model.vocabulary(events.sparkSession)
-    keyed = df.withColumn("_key", F.monotonically_increasing_id())
-    long = tfidf_by_join(keyed.select("_key", "text"), vocab, "text", "_key")
-    dots = (long.join(vocab.select("term", F.col("weight").alias("coef")), "term")
-            .groupBy("_key").agg(F.sum(F.col("weight") * F.col("coef")).alias("_dot")))
-    out = (keyed.join(dots, "_key", "left")
-           .withColumn("decision_score", F.coalesce("_dot", F.lit(0.0)) + numeric_score(model)
-                       + F.lit(model.intercept))
-           .drop("_key", "_dot"))
-    return out if keep_features else out.drop("text", *NUMERIC_FEATURES)
-
-
 def confidence_col(score: str | Column = "decision_score") -> Column:
     s = F.col(score) if isinstance(score, str) else score
     return 1.0 / (1.0 + F.exp(-F.abs(s)))
@@ -169,14 +151,8 @@ def apply_version_policy(scores: DataFrame, model_terms: DataFrame, threshold: f
 def long_tfidf(events: DataFrame, model: LinearModel, key: str = "row_id") -> DataFrame:
     """(key, term, weight) rows for each event and known term."""
     df = events.select(key, strip_boilerplate("title", "description").alias("text"))
-    if len(model.terms) <= MAX_INLINE_VOCAB:
-        df = df.withColumn("_terms", terms_col("text"))
-        weights, _ = inline_tfidf(F.col("_terms"), model.terms, model.idfs)
-        return (df.select(key, weights.alias("w"))
-                .select(key, F.explode(F.arrays_zip(F.col("w.terms").alias("term"),
-                                                    F.col("w.weights").alias("weight"))).alias("p"))
-                .select(key, F.col("p.term").alias("term"), F.col("p.weight").alias("weight")))
-    return tfidf_by_join(df, model.vocabulary(events.sparkSession), "text", key)
+    df = with_tfidf(df, terms_col("text"), model.terms, model.idfs)
+    return explode_tfidf(df, key)
 
 
 def sigmoid(x: float) -> float:
