@@ -50,11 +50,15 @@ def collapse_ws(c: str | Column) -> Column:
 
 
 def whole_word(term: str, flags: str = "") -> str:
-    """Regex matching ``term`` as a whole word; inner spaces match any white space."""
-    parts = [re.escape(p) for p in term.split()]
-    body = r"\s+".join(parts) if parts else re.escape(term)
+    """Regex matching ``term`` literally as a whole word (not inside a longer word)."""
     prefix = f"(?{flags})" if flags else ""
-    return prefix + WB_LEFT + body + WB_RIGHT
+    return prefix + WB_LEFT + java_quote(term) + WB_RIGHT
+
+
+def nonempty(c: str | Column) -> Column:
+    """The value, or NULL when it is NULL or the empty string."""
+    x = col_of(c)
+    return F.when(F.length(x) > 0, x)
 
 
 def java_quote(term: str) -> str:

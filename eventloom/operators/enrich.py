@@ -20,6 +20,7 @@ from eventloom.functions.text import (
     col_of,
     collapse_ws,
     java_quote,
+    nonempty,
     strip_markup,
     trim_ws,
     whole_word,
@@ -60,9 +61,10 @@ def keyword_terms(rules: DataFrame, rule_set: str) -> list[str]:
 
 def event_text(title="title", description="description", location="location",
                category="category") -> Column:
-    """Title, description, location and category entries joined by spaces, lowercased."""
+    """Non-empty title, description, location and category entries, lowercased, joined by spaces."""
     cat = F.array_join(col_of(category), " ") if category is not None else F.lit(None)
-    return F.lower(F.concat_ws(" ", col_of(title), col_of(description), col_of(location), cat))
+    parts = [nonempty(col_of(c)) for c in (title, description, location)] + [nonempty(cat)]
+    return F.lower(F.concat_ws(" ", *parts))
 
 
 # ----------------------------------------------------------------------------
@@ -268,7 +270,10 @@ def venue_match(norm: Column, names: list[VenueName]) -> Column:
                                for k in keys]))
     ordered = F.array(*[F.struct(F.lit(v.norm).alias("norm"), F.lit(v.venue_id).alias("venue_id"),
                                  F.lit(v.canonical_name).alias("canonical_name")) for v in names])
-    first = F.get(F.filter(ordered, lambda v: norm.contains(v["norm"]) | v["norm"].contains(norm)), 0)
+    # The location reaches the lambda as an argument (zip_with), not as an outer column.
+    hits = F.zip_with(ordered, F.array_repeat(norm, F.size(ordered)),
+                      lambda v, loc: F.when(loc.contains(v["norm"]) | v["norm"].contains(loc), v))
+    first = F.get(F.filter(hits, lambda v: v.isNotNull()), 0)
     contained = F.struct(first["venue_id"].alias("venue_id"), first["canonical_name"].alias("canonical_name"))
     return (F.when(F.length(norm) == 0, null)
             .otherwise(F.coalesce(F.element_at(exact_map, norm), F.when(first.isNotNull(), contained))))
@@ -301,3 +306,26 @@ def attach_venue_details(df: DataFrame, venues: DataFrame, additions: DataFrame
                      F.col("d.state").alias("state"), F.col("d.address").alias("address")))
     collect_bounded(first.select("venue_id"), MAX_VENUE_NAMES, "venue registry")
     return df.join(F.broadcast(first), "venue_id", "left")
+
+
+# ----------------------------------------------------------------------------
+# Weak labels
+# ----------------------------------------------------------------------------
+
+def weak_label_col(negative: list[str], positive: list[str], title="title", description="description") -> Column:
+    """0 when a negative term occurs (as a substring), else 1 for a positive term, else NULL."""
+    text = F.lower(F.concat(F.coalesce(col_of(title), F.lit("")), F.lit(" "),
+                            F.coalesce(col_of(description), F.lit(""))))
+
+    def any_of(terms):
+        return F.lit(False) if not terms else F.greatest(*[text.contains(t) for t in terms]) \
+            if len(terms) > 1 else text.contains(terms[0])
+
+    return (F.when(any_of(negative), F.lit(0)).when(any_of(positive), F.lit(1))
+            .otherwise(F.lit(None).cast("int")))
+
+
+def weak_label(df: DataFrame, rules: DataFrame) -> DataFrame:
+    """Adds ``weak_label`` from the 'weak_negative' and 'weak_positive' keyword packs."""
+    return df.withColumn("weak_label", weak_label_col(keyword_terms(rules, "weak_negative"),
+                                                      keyword_terms(rules, "weak_positive")))

@@ -47,9 +47,14 @@ def build_features(df: DataFrame, title: str = "title", description: str = "desc
     return df.drop(*drop)
 
 
-def terms_col(text: str | Column) -> Column:
-    """Unigrams and bigrams of a text, after lowercasing and accent folding."""
-    return unigrams_and_bigrams(tokens(text))
+def with_terms(df: DataFrame, text: str | Column, out: str = "terms") -> DataFrame:
+    """Adds ``out``: unigrams and bigrams of a text, after lowercasing and accent folding.
+
+    Tokens are materialized as their own column first, so the regular
+    expression runs once per row however often the bigram step reads them.
+    """
+    return (df.withColumn(f"_{out}_tok", tokens(text))
+            .withColumn(out, unigrams_and_bigrams(F.col(f"_{out}_tok"))).drop(f"_{out}_tok"))
 
 
 def fit_vocabulary(docs: DataFrame, text: str = "text", min_df: int = 2, max_df: float = 0.9) -> DataFrame:
@@ -60,7 +65,8 @@ def fit_vocabulary(docs: DataFrame, text: str = "text", min_df: int = 2, max_df:
     broadcast.
     """
     n_docs = docs.select(F.count(F.lit(1)).alias("n_docs"))
-    dfs = (docs.select(F.explode(F.array_distinct(terms_col(text))).alias("term"))
+    dfs = (with_terms(docs.select(text), text, "_terms")
+           .select(F.explode(F.array_distinct("_terms")).alias("term"))
            .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
     return (dfs.crossJoin(F.broadcast(n_docs))
             .filter((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df) * F.col("n_docs")))
@@ -80,27 +86,34 @@ def with_tfidf(df: DataFrame, terms: str | Column, vocab_terms: list[str], idfs:
     """Adds ``{prefix}_terms`` (distinct known terms, first-occurrence order),
     ``{prefix}_weights`` (L2-normalized ``(1 + ln tf) * idf``) and, with
     ``coefs``, ``{prefix}_dot`` (weights times coefficients; 0 with no term).
+
+    Known terms come from a hash-based ``array_intersect`` with the
+    vocabulary; a term's count is the size drop of ``array_remove``.
     """
     if len(vocab_terms) > MAX_VOCABULARY:
         raise ValueError(f"vocabulary of {len(vocab_terms)} terms exceeds {MAX_VOCABULARY}")
     idf_map = _map_literal(vocab_terms, idfs)
-    known = f"_{prefix}_known"
-    t, w = f"{prefix}_terms", f"{prefix}_weights"
-    df = df.withColumn(known, F.filter(F.col(terms) if isinstance(terms, str) else terms,
-                                       lambda x: F.try_element_at(idf_map, x).isNotNull()))
-    df = df.withColumn(t, F.array_distinct(F.col(known)))
-    raw = F.transform(F.col(t), lambda u: (F.lit(1.0) + F.log(
-        F.size(F.filter(F.col(known), lambda k: k == u)).cast("double"))) * F.try_element_at(idf_map, u))
-    df = df.withColumn(f"_{prefix}_raw", raw)
-    norm = F.sqrt(F.aggregate(F.col(f"_{prefix}_raw"), F.lit(0.0), lambda acc, x: acc + x * x))
-    df = df.withColumn(f"_{prefix}_norm", norm)
-    df = df.withColumn(w, F.transform(F.col(f"_{prefix}_raw"), lambda x: x / F.col(f"_{prefix}_norm")))
+    vocab = F.array(*[F.lit(t) for t in vocab_terms]) if vocab_terms else F.array().cast("array<string>")
+    all_terms, t, w = f"_{prefix}_all", f"{prefix}_terms", f"{prefix}_weights"
+    raw, norm = f"_{prefix}_raw", f"_{prefix}_norm"
+    # Lambdas below read only their own arguments and literals: a row's arrays
+    # are handed in through zip_with/array_repeat, so however the optimizer
+    # inlines the columns, nothing is recomputed per array element.
+    df = df.withColumn(all_terms, F.col(terms) if isinstance(terms, str) else terms)
+    df = df.withColumn(t, F.array_intersect(F.col(all_terms), vocab))
+    df = df.withColumn(raw, F.zip_with(
+        F.col(t), F.array_repeat(F.col(all_terms), F.size(F.col(t))),
+        lambda u, a: (F.lit(1.0) + F.log((F.size(a) - F.size(F.array_remove(a, u))).cast("double")))
+        * F.element_at(idf_map, u)))
+    df = df.withColumn(norm, F.sqrt(F.aggregate(F.col(raw), F.lit(0.0), lambda acc, x: acc + x * x)))
+    df = df.withColumn(w, F.zip_with(F.col(raw), F.array_repeat(F.col(norm), F.size(F.col(raw))),
+                                     lambda x, n: x / n))
     if coefs is not None:
         coef_map = _map_literal(vocab_terms, coefs)
-        dot = F.aggregate(F.zip_with(F.col(t), F.col(w), lambda u, x: x * F.try_element_at(coef_map, u)),
+        dot = F.aggregate(F.zip_with(F.col(t), F.col(w), lambda u, x: x * F.element_at(coef_map, u)),
                           F.lit(0.0), lambda acc, x: acc + x)
         df = df.withColumn(f"{prefix}_dot", dot)
-    return df.drop(known, f"_{prefix}_raw", f"_{prefix}_norm")
+    return df.drop(all_terms, raw, norm)
 
 
 def explode_tfidf(df: DataFrame, key: str, prefix: str = "tfidf") -> DataFrame:

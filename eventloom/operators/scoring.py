@@ -18,7 +18,7 @@ from eventloom.operators.features import (
     NUMERIC_FEATURES,
     build_features,
     explode_tfidf,
-    terms_col,
+    with_terms,
     with_tfidf,
 )
 from eventloom.functions.text import strip_boilerplate
@@ -85,8 +85,8 @@ def score_events(events: DataFrame, model: LinearModel, keep_features: bool = Fa
     TF-IDF is computed on each row against the model's bounded vocabulary, so
     scoring is a projection: no shuffle and no join back to the events.
     """
-    df = build_features(events)
-    df = with_tfidf(df, terms_col("text"), model.terms, model.idfs, model.term_weights, prefix="_tf")
+    df = with_terms(build_features(events), "text", "_terms")
+    df = with_tfidf(df, "_terms", model.terms, model.idfs, model.term_weights, prefix="_tf").drop("_terms")
     df = df.withColumn("decision_score", F.col("_tf_dot") + numeric_score(model) + F.lit(model.intercept))
     df = df.drop("_tf_terms", "_tf_weights", "_tf_dot")
     return df if keep_features else df.drop("text", *NUMERIC_FEATURES)
@@ -150,8 +150,8 @@ def apply_version_policy(scores: DataFrame, model_terms: DataFrame, threshold: f
 
 def long_tfidf(events: DataFrame, model: LinearModel, key: str = "row_id") -> DataFrame:
     """(key, term, weight) rows for each event and known term."""
-    df = events.select(key, strip_boilerplate("title", "description").alias("text"))
-    df = with_tfidf(df, terms_col("text"), model.terms, model.idfs)
+    df = with_terms(events.select(key, strip_boilerplate("title", "description").alias("text")), "text", "_terms")
+    df = with_tfidf(df, "_terms", model.terms, model.idfs)
     return explode_tfidf(df, key)
 
 

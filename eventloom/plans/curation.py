@@ -1,8 +1,9 @@
 """The curation job: score, enrich, exclude and select publishable events.
 
-``curated_events`` is one lazy plan over ``raw_events``: every step is a
-projection on the event row (scoring, price, tags, venue, image, exclusion,
-duration), so the whole job is a single scan with no shuffle.
+``curated_events`` is one lazy plan over scraped event rows: every step is a
+projection of the event row (scoring, price, tags, venue, image, exclusion,
+duration), so the whole job is a single scan with no shuffle.  The run
+reports (funnel and reviewer digest) aggregate that plan by run.
 """
 
 from __future__ import annotations
@@ -10,23 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions.text import is_blank
-from eventloom.functions.times import ntz_epoch, parse_time
+from eventloom.functions.text import blank_to_null, is_blank, trim_ws
 from eventloom.operators import enrich, scoring
+from eventloom.plans.events import duration_days, event_key_col, keep_publishable_duration
+from eventloom.sources import sinks
 from eventloom.sources.tables import read_table, spread_rows
 
 MAX_DAYS = 60
 
-
-def duration_days_col(start="start", end="end") -> F.Column:
-    """Whole days from start to end (site wall clock), floored; NULL if either is missing."""
-    s, e = parse_time(start).local(), parse_time(end).local()
-    return F.floor((ntz_epoch(e) - ntz_epoch(s)) / F.lit(86400)).cast("long")
+CURATE_COLUMNS = ("row_id", "decision_score", "confidence", "needs_review", "paid_status", "tags",
+                  "venue_id", "image")
 
 
 def curated_events(events: DataFrame, model: scoring.LinearModel, rules: DataFrame, venues: DataFrame,
                    min_image_score: int = 3, max_tags: int = 5) -> DataFrame:
-    """All titled events, scored and enriched (no selection yet)."""
+    """All titled events, scored and enriched, with ``duration_days`` (no selection yet)."""
     titled = events.filter(~is_blank("title"))
     df = scoring.score_events(titled, model)
     df = scoring.apply_decision_policy(df, model)
@@ -37,32 +36,133 @@ def curated_events(events: DataFrame, model: scoring.LinearModel, rules: DataFra
     df = enrich.resolve_venues(df, venues)
     df = enrich.assign_images(df, rules, min_score=min_image_score, text=text)
     df = enrich.apply_exclusion_rules(df)
-    return df.withColumn("duration_days", duration_days_col())
+    return df.withColumn("duration_days", duration_days())
 
 
 def select_publishable(df: DataFrame, max_days: int = MAX_DAYS, hold_for_review: bool = False) -> DataFrame:
-    """Predicted positives lasting at most ``max_days`` whole days (unknown or negative pass)."""
-    keep = (F.col("predicted") == 1) & (F.col("duration_days").isNull() | (F.col("duration_days") <= max_days))
-    if hold_for_review:
-        keep = keep & ~F.col("needs_review")
-    return df.filter(keep)
-
+    """Predicted positives lasting at most ``max_days`` whole days (unknown or negative pass).
 
-def curate(events: DataFrame, model: scoring.LinearModel, rules: DataFrame, venues: DataFrame,
-           drop_excluded: bool = False) -> DataFrame:
-    df = curated_events(events, model, rules, venues)
-    if drop_excluded:
-        df = df.filter(~F.col("should_filter"))
-    return select_publishable(df)
+    ``hold_for_review`` also keeps back rows flagged for review.
+    """
+    df = keep_publishable_duration(df.filter(F.col("predicted") == 1), max_days)
+    return df.filter(~F.col("needs_review")) if hold_for_review else df
 
 
-CURATE_COLUMNS = ("row_id", "decision_score", "confidence", "needs_review", "paid_status", "tags",
-                  "venue_id", "image")
+def load_inputs(spark: SparkSession, root: str, version: str = scoring.DEFAULT_VERSION):
+    model = scoring.load_model(read_table(spark, root, "model_terms"), version)
+    return (spread_rows(read_table(spark, root, "raw_events")), model,
+            read_table(spark, root, "keyword_rules"), read_table(spark, root, "venues"))
 
 
 def curate_events(spark: SparkSession, root: str, version: str = scoring.DEFAULT_VERSION) -> DataFrame:
     """Publishable events with score, confidence, review flag, price status, tags, venue and image."""
-    model = scoring.load_model(read_table(spark, root, "model_terms"), version)
-    out = curate(spread_rows(read_table(spark, root, "raw_events")), model, read_table(spark, root, "keyword_rules"),
-                 read_table(spark, root, "venues"))
-    return out.select(*CURATE_COLUMNS)
+    events, model, rules, venues = load_inputs(spark, root, version)
+    return select_publishable(curated_events(events, model, rules, venues)).select(*CURATE_COLUMNS)
+
+
+def run_curation(spark: SparkSession, root: str, out: str, run_id: str,
+                 version: str = scoring.DEFAULT_VERSION) -> dict[str, str]:
+    """Writes the curated snapshot of a run and the export of its publishable rows.
+
+    The curated snapshot is written once and the export is read back from it,
+    so scoring runs a single time.  Returns the written folders.
+    """
+    events, model, rules, venues = load_inputs(spark, root, version)
+    curated = curated_events(events, model, rules, venues).drop("tag_list")
+    snap = sinks.write_run_table(curated, out, "curated", run_id)
+    publishable = select_publishable(spark.read.parquet(snap))
+    export = sinks.write_run_table(publishable.select(*CURATE_COLUMNS), out, "publishable", run_id)
+    return {"curated": snap, "publishable": export}
+
+
+# --------------------------------------------------------------------------
+# Run reports
+# --------------------------------------------------------------------------
+
+def publish_key_col():
+    """Trimmed uid, else trimmed event_id; NULL when neither is set."""
+    return F.coalesce(blank_to_null("uid"), blank_to_null("event_id"))
+
+
+def run_funnel(spark: SparkSession, root: str, version: str = scoring.DEFAULT_VERSION) -> DataFrame:
+    """Stage counts and rates per run: scraped, errors, classified, review, duplicates,
+    selected and uploaded (selected rows whose publish key is not yet in the ledger)."""
+    events, model, rules, venues = load_inputs(spark, root, version)
+    scored = scoring.apply_decision_policy(scoring.score_events(events.filter(~is_blank("title")), model), model)
+    scored = (scored.withColumn("duration_days", duration_days())
+              .withColumn("_selected", (F.col("predicted") == 1)
+                          & (F.col("duration_days").isNull() | (F.col("duration_days") <= MAX_DAYS)))
+              .withColumn("event_key", event_key_col())
+              .withColumn("publish_key", publish_key_col()))
+    ledger_keys = (read_table(spark, root, "publish_ledger").select(blank_to_null("uid").alias("publish_key"))
+                   .filter(F.col("publish_key").isNotNull()).distinct().withColumn("_known", F.lit(True)))
+    scored = scored.join(ledger_keys, "publish_key", "left")
+    per_run = scored.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("classified"),
+        F.count_if(F.col("needs_review")).alias("needs_review"),
+        F.count_distinct("event_key").alias("_keys"),
+        F.count_if(F.col("_selected")).alias("selected"),
+        F.count_if(F.col("_selected") & F.col("publish_key").isNotNull() & F.col("_known").isNull())
+        .alias("uploaded"))
+    totals = events.groupBy("run_id").agg(F.count(F.lit(1)).alias("scraped"),
+                                          F.count_if(is_blank("title")).alias("errors"))
+    df = totals.join(per_run, "run_id", "left").na.fill(0, ["classified", "needs_review", "_keys", "selected",
+                                                             "uploaded"])
+
+    def rate(a, b):
+        return F.when(F.col(b) > 0, F.col(a) / F.col(b)).otherwise(F.lit(0.0))
+
+    return df.select("run_id", "scraped", "errors", "classified", "needs_review",
+                     (F.col("classified") - F.col("_keys")).alias("duplicates"), "selected", "uploaded",
+                     rate("classified", "scraped").alias("classified_rate"),
+                     rate("selected", "classified").alias("selected_rate"),
+                     rate("uploaded", "classified").alias("uploaded_rate"))
+
+
+def review_digest(spark: SparkSession, root: str, version: str = scoring.DEFAULT_VERSION) -> DataFrame:
+    """Display rows of each run's selected events, with the run's totals repeated."""
+    from eventloom.functions.times import parse_time
+
+    events, model, rules, venues = load_inputs(spark, root, version)
+    scored = scoring.apply_decision_policy(scoring.score_events(events.filter(~is_blank("title")), model), model)
+    scored = (scored.withColumn("duration_days", duration_days())
+              .withColumn("_selected", (F.col("predicted") == 1)
+                          & (F.col("duration_days").isNull() | (F.col("duration_days") <= MAX_DAYS))))
+    totals = scored.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_all"), F.count_if("_selected").alias("n_selected"),
+        F.count_if(F.col("_selected") & F.col("needs_review")).alias("n_selected_review"))
+    start = parse_time("start").local()
+    rows = scored.filter("_selected").select(
+        "run_id", "row_id", trim_ws("title").alias("title"),
+        F.coalesce(F.date_format(start, "yyyy-MM-dd HH:mm"), F.lit("N/A")).alias("start_text"),
+        "location", F.round(F.col("confidence") * 100, 1).alias("confidence_pct"), "needs_review")
+    return rows.join(totals, "run_id").select(
+        "run_id", "row_id", "title", "start_text", "location", "confidence_pct", "needs_review",
+        "n_all", "n_selected", (F.col("n_all") - F.col("n_selected")).alias("n_rest"), "n_selected_review")
+
+
+# --------------------------------------------------------------------------
+# Export
+# --------------------------------------------------------------------------
+
+def export_rows(events: DataFrame, rules: DataFrame, max_tags: int = 5) -> DataFrame:
+    """Titled events with categories as ';'-joined text and tags as a JSON array."""
+    df = enrich.infer_tags(events.filter(~is_blank("title")), rules, max_tags)
+    return df.select("row_id", "run_id", F.array_join("category", ";").alias("category_text"),
+                     F.to_json("tag_list").alias("tags_json"))
+
+
+def export_events(spark: SparkSession, root: str) -> DataFrame:
+    return export_rows(spread_rows(read_table(spark, root, "raw_events")), read_table(spark, root, "keyword_rules"))
+
+
+def write_exports(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Writes one folder per run of the export, and a labelling export with a blank label."""
+    events = spread_rows(read_table(spark, root, "raw_events"))
+    rows = export_rows(events, read_table(spark, root, "keyword_rules"))
+    by_run = sinks.write_partitioned(rows, f"{out.rstrip('/')}/events_export", "run_id")
+    labelling = (enrich.weak_label(events.filter(~is_blank("title")), read_table(spark, root, "keyword_rules"))
+                 .select("row_id", "event_id", trim_ws("title").alias("title"), "description", "start",
+                         "location", "url", "source", "weak_label", F.lit(None).cast("int").alias("label")))
+    lab = sinks.write_table(labelling, f"{out.rstrip('/')}/labelling_export", fmt="json")
+    return {"events_export": by_run, "labelling_export": lab}

@@ -243,9 +243,10 @@ def allowed_domains(events: DataFrame, sources: DataFrame) -> DataFrame:
                          F.transform("allowed_domains", lambda d: F.lower(d)).alias("_domains"))
     df = events.withColumn("host", F.when(F.col("url").isNotNull(), url_host("url")))
     df = df.join(F.broadcast(cfg), F.col("source") == F.col("_src"), "left")
+    matches = F.zip_with("_domains", F.array_repeat(F.col("host"), F.size("_domains")),
+                         lambda d, h: (h == d) | h.endswith(F.concat(F.lit("."), d)))
     ok = (F.col("_src").isNotNull() & F.col("host").isNotNull()
-          & ((F.size("_domains") == 0)
-             | F.exists("_domains", lambda d: (F.col("host") == d) | F.col("host").endswith(F.concat(F.lit("."), d)))))
+          & ((F.size("_domains") == 0) | F.array_contains(matches, True)))
     return df.withColumn("allowed", F.coalesce(ok, F.lit(False))).drop("_src", "_domains")
 
 
