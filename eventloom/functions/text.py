@@ -165,3 +165,25 @@ def unigrams_and_bigrams(tok: Column) -> Column:
     pairs = F.zip_with(tok, F.slice(F.concat(tok, F.array(F.lit(None).cast("string"))), 2, 1 << 30),
                        lambda a, b: F.concat(a, F.lit(" "), b))
     return F.concat(tok, F.filter(pairs, lambda p: p.isNotNull()))
+
+
+def resolve_url(base: str | Column, href: str | Column) -> Column:
+    """``href`` resolved against the page URL ``base`` (absolute, scheme-relative,
+    root-relative, query-only, fragment-only and relative paths with dot segments)."""
+    b, h = col_of(base), trim_ws(href)
+    scheme = F.regexp_extract(b, r"^([A-Za-z][A-Za-z0-9+.\-]*):", 1)
+    origin = F.regexp_extract(b, r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)", 1)
+    no_frag = F.regexp_replace(b, r"#.*$", "")
+    no_query = F.regexp_replace(b, r"[?#].*$", "")
+    path_dir = F.regexp_extract(no_query, r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*(?:/(?:[^/]*/)*)?)", 1)
+    rel = F.concat(F.when(path_dir.endswith("/"), path_dir).otherwise(F.concat(path_dir, F.lit("/"))), h)
+    rel = F.regexp_replace(rel, r"/\./", "/")
+    for _ in range(4):
+        rel = F.regexp_replace(rel, r"(://[^/]*)?/[^/]+/\.\./", "$1/")
+    return (F.when(h.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), h)
+            .when(h.startswith("//"), F.concat(scheme, F.lit(":"), h))
+            .when(h.startswith("/"), F.concat(origin, h))
+            .when(h.startswith("?"), F.concat(no_query, h))
+            .when(h.startswith("#"), F.concat(no_frag, h))
+            .when(F.length(h) == 0, no_frag)
+            .otherwise(rel))
