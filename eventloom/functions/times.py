@@ -40,14 +40,14 @@ class ParsedTime:
     def utc_wall(self, zone: str = SITE_ZONE) -> Column:
         """UTC wall clock: zoned values by their offset, naive ones read in ``zone``."""
         return F.when(self.offset_s.isNotNull(),
-                      F.timestamp_add("SECOND", -self.offset_s, self.wall)).otherwise(
+                      epoch_to_ntz(ntz_epoch(self.wall) - self.offset_s)).otherwise(
             F.convert_timezone(F.lit(zone), F.lit("UTC"), self.wall))
 
     def local(self, zone: str = SITE_ZONE) -> Column:
         """Site wall clock: zoned values converted to ``zone``, naive ones kept."""
         return F.when(self.offset_s.isNotNull(),
                       F.convert_timezone(F.lit("UTC"), F.lit(zone),
-                                         F.timestamp_add("SECOND", -self.offset_s, self.wall))
+                                         epoch_to_ntz(ntz_epoch(self.wall) - self.offset_s))
                       ).otherwise(self.wall)
 
     def utc_instant(self, zone: str = SITE_ZONE) -> Column:
@@ -93,8 +93,36 @@ def with_time(df, raw: str, prefix: str, zone: str = SITE_ZONE, utc: bool = Fals
 
 
 def ntz_epoch(ntz: Column) -> Column:
-    """Seconds from 1970-01-01 00:00:00 to a ``TIMESTAMP_NTZ`` (its value read as UTC)."""
-    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ntz)
+    """Seconds from 1970-01-01 00:00:00 to a ``TIMESTAMP_NTZ`` (its value read as UTC).
+
+    Built from the date and clock fields, so no session time zone takes part
+    (zone-aware functions would shift wall times inside that zone's DST gaps).
+    """
+    return (F.unix_date(F.to_date(ntz)).cast("long") * 86400 + F.hour(ntz) * 3600 + F.minute(ntz) * 60
+            + F.second(ntz))
+
+
+def epoch_to_ntz(epoch: Column) -> Column:
+    """The ``TIMESTAMP_NTZ`` wall clock of an epoch second read in UTC (no session zone involved)."""
+    day = F.date_from_unix_date(F.floor(epoch / 86400).cast("int"))
+    secs = epoch - F.floor(epoch / 86400) * 86400
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.floor(secs / 3600).cast("int"),
+                                F.floor((secs % 3600) / 60).cast("int"), (secs % 60).cast("decimal(8,6)"))
+
+
+def clock_text(ntz: Column, pattern: str = "date") -> Column:
+    """Zone-free text of a wall clock: 'date' YYYY-MM-DD, 'hh' 01-12, 'mm', 'ampm', or 'datetime' YYYY-MM-DD HH:MM."""
+    date = F.date_format(F.to_date(ntz), "yyyy-MM-dd")
+    if pattern == "date":
+        return date
+    if pattern == "hh":
+        return F.lpad(((F.hour(ntz) + 11) % 12 + 1).cast("string"), 2, "0")
+    if pattern == "mm":
+        return F.lpad(F.minute(ntz).cast("string"), 2, "0")
+    if pattern == "ampm":
+        return F.when(F.hour(ntz).isNull(), F.lit(None)).when(F.hour(ntz) < 12, F.lit("am")).otherwise(F.lit("pm"))
+    return F.concat(date, F.lit(" "), F.lpad(F.hour(ntz).cast("string"), 2, "0"), F.lit(":"),
+                    F.lpad(F.minute(ntz).cast("string"), 2, "0"))
 
 
 def local_time(raw: str | Column, zone: str = SITE_ZONE) -> Column:

@@ -84,7 +84,8 @@ def classify_price(df: DataFrame) -> DataFrame:
 def cost_text_col(description="description", cost="cost") -> Column:
     """The trimmed cost, else the first description sentence carrying a price or free cue."""
     any_cue = cues.any_cue(cues.PAID_CUES + cues.FREE_CUES)
-    sentences = F.split(strip_markup(col_of(description)), r"(?<=[.!?])(?U)\s+")
+    # the split consumes the sentence's closing mark and the white space after it
+    sentences = F.split(strip_markup(col_of(description)), r"(?U)[.!?]\s+")
     hit = F.get(F.filter(sentences, lambda s: s.rlike(any_cue)), 0)
     return F.coalesce(blank_to_null(cost), F.substring(trim_ws(hit), 1, 200))
 

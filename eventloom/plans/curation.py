@@ -121,7 +121,7 @@ def run_funnel(spark: SparkSession, root: str, version: str = scoring.DEFAULT_VE
 
 def review_digest(spark: SparkSession, root: str, version: str = scoring.DEFAULT_VERSION) -> DataFrame:
     """Display rows of each run's selected events, with the run's totals repeated."""
-    from eventloom.functions.times import parse_time
+    from eventloom.functions.times import clock_text, parse_time
 
     events, model, rules, venues = load_inputs(spark, root, version)
     scored = scoring.apply_decision_policy(scoring.score_events(events.filter(~is_blank("title")), model), model)
@@ -134,7 +134,7 @@ def review_digest(spark: SparkSession, root: str, version: str = scoring.DEFAULT
     start = parse_time("start").local()
     rows = scored.filter("_selected").select(
         "run_id", "row_id", trim_ws("title").alias("title"),
-        F.coalesce(F.date_format(start, "yyyy-MM-dd HH:mm"), F.lit("N/A")).alias("start_text"),
+        F.coalesce(clock_text(start, "datetime"), F.lit("N/A")).alias("start_text"),
         "location", F.round(F.col("confidence") * 100, 1).alias("confidence_pct"), "needs_review")
     return rows.join(totals, "run_id").select(
         "run_id", "row_id", "title", "start_text", "location", "confidence_pct", "needs_review",

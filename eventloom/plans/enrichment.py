@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions import sqltext as Q
 from eventloom.functions.text import is_blank, trim_ws
-from eventloom.functions.times import ParsedTime, ntz_epoch, parse_time
+from eventloom.functions.times import clock_text, ntz_epoch, parse_time
 from eventloom.operators import enrich, scoring
 from eventloom.operators.features import NUMERIC_FEATURES, build_features as features_of, scale_features as scales_of
 from eventloom.sources.tables import read_table
@@ -171,10 +171,10 @@ def clock_parts(wall, prefix: str) -> list:
     """Local epoch (wall clock read as UTC), date, 12-hour hour, minute and am/pm."""
     return [
         ntz_epoch(wall).alias(f"{prefix}_epoch"),
-        F.date_format(wall, "yyyy-MM-dd").alias(f"{prefix}_date"),
-        F.date_format(wall, "hh").alias(f"{prefix}_hour"),
-        F.date_format(wall, "mm").alias(f"{prefix}_minute"),
-        F.lower(F.date_format(wall, "a")).alias(f"{prefix}_ampm"),
+        clock_text(wall, "date").alias(f"{prefix}_date"),
+        clock_text(wall, "hh").alias(f"{prefix}_hour"),
+        clock_text(wall, "mm").alias(f"{prefix}_minute"),
+        clock_text(wall, "ampm").alias(f"{prefix}_ampm"),
     ]
 
 

@@ -112,9 +112,10 @@ def filter_date_range(spark: SparkSession, root: str, lo: str | None = None, hi:
     """
     df = raw_events(spark, root).select("row_id", parse_time("start").wall.alias("start_wall"))
     if month is not None:
-        first = F.to_timestamp_ntz(F.lit(month + "-01 00:00:00"))
-        return df.filter((F.col("start_wall") >= first)
-                         & (F.col("start_wall") < F.timestamp_add("MONTH", F.lit(1), first)))
+        y, m = int(month[:4]), int(month[5:7])
+        nxt = f"{y + m // 12:04d}-{m % 12 + 1:02d}"
+        return df.filter((F.col("start_wall") >= F.to_timestamp_ntz(F.lit(month + "-01 00:00:00")))
+                         & (F.col("start_wall") < F.to_timestamp_ntz(F.lit(nxt + "-01 00:00:00"))))
     if lo is not None:
         df = df.filter(F.col("start_wall") >= F.to_timestamp_ntz(F.lit(lo)))
     if hi is not None:
