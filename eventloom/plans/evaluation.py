@@ -143,7 +143,9 @@ def report_from_counts(df: DataFrame) -> DataFrame:
           .withColumn("s1", F.col("tp") + F.col("fn")).withColumn("s0", F.col("tn") + F.col("fp"))
           .withColumn("total", F.col("s0") + F.col("s1"))
           .withColumn("accuracy", _div(F.col("tp") + F.col("tn"), F.col("total"))))
-    w = lambda a, b: _div(a * F.col("s0") + b * F.col("s1"), F.col("total"))
+    def w(a, b):
+        return _div(a * F.col("s0") + b * F.col("s1"), F.col("total"))
+
     def row(name, p, r, f, sup):
         return F.struct(F.lit(name).alias("class_name"), p.cast("double").alias("precision"),
                         r.cast("double").alias("recall"), f.cast("double").alias("f1"), sup.cast("long").alias("support"))

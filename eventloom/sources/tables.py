@@ -28,8 +28,8 @@ TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
     "model_terms": ("model_version", "kind", "feature", "idf", "scale", "weight"),
 }
 
-# Small reference tables whose rows may repeat as exact copies.
-REFERENCE_TABLES = ("sources", "venues", "keyword_rules", "model_terms")
+# Small configuration tables whose rows may repeat as exact copies.
+CONFIG_TABLES = ("sources", "venues", "keyword_rules", "model_terms")
 
 
 def table_path(root: str, name: str) -> str:
@@ -44,9 +44,9 @@ def validate_columns(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table; reference tables lose exact copies."""
+    """Read one stored table; configuration tables lose exact copies."""
     df = validate_columns(spark.read.parquet(table_path(root, name)), name)
-    if name in REFERENCE_TABLES:
+    if name in CONFIG_TABLES:
         df = df.dropDuplicates()
     return df
 
