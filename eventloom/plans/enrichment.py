@@ -17,11 +17,11 @@ from eventloom.functions.text import is_blank, trim_ws
 from eventloom.functions.times import clock_text, ntz_epoch, parse_time
 from eventloom.operators import enrich, scoring
 from eventloom.operators.features import NUMERIC_FEATURES, build_features as features_of, scale_features as scales_of
-from eventloom.sources.tables import read_table
+from eventloom.sources.tables import read_table, spread_rows
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "raw_events")
+    return spread_rows(read_table(spark, root, "raw_events"))
 
 
 def classify_price(spark: SparkSession, root: str) -> DataFrame:

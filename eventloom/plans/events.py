@@ -24,11 +24,11 @@ from eventloom.functions.text import (
     url_without_query,
 )
 from eventloom.functions.times import SITE_ZONE, ParsedTime, ntz_epoch, parse_time, with_time
-from eventloom.sources.tables import read_table
+from eventloom.sources.tables import read_table, spread_rows
 
 
 def raw_events(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "raw_events")
+    return spread_rows(read_table(spark, root, "raw_events"))
 
 
 # --------------------------------------------------------------------------
