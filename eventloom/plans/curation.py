@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.text import blank_to_null, is_blank, trim_ws
 from eventloom.operators import enrich, scoring
-from eventloom.plans.events import duration_days, event_key_col, keep_publishable_duration
+from eventloom.plans.events import event_key_col, keep_publishable_duration, with_duration
 from eventloom.sources import sinks
 from eventloom.sources.tables import read_table, spread_rows
 
@@ -36,7 +36,7 @@ def curated_events(events: DataFrame, model: scoring.LinearModel, rules: DataFra
     df = enrich.resolve_venues(df, venues)
     df = enrich.assign_images(df, rules, min_score=min_image_score, text=text)
     df = enrich.apply_exclusion_rules(df)
-    return df.withColumn("duration_days", duration_days())
+    return with_duration(df)
 
 
 def select_publishable(df: DataFrame, max_days: int = MAX_DAYS, hold_for_review: bool = False) -> DataFrame:
@@ -89,7 +89,7 @@ def run_funnel(spark: SparkSession, root: str, version: str = scoring.DEFAULT_VE
     selected and uploaded (selected rows whose publish key is not yet in the ledger)."""
     events, model, rules, venues = load_inputs(spark, root, version)
     scored = scoring.apply_decision_policy(scoring.score_events(events.filter(~is_blank("title")), model), model)
-    scored = (scored.withColumn("duration_days", duration_days())
+    scored = (with_duration(scored)
               .withColumn("_selected", (F.col("predicted") == 1)
                           & (F.col("duration_days").isNull() | (F.col("duration_days") <= MAX_DAYS)))
               .withColumn("event_key", event_key_col())
@@ -121,20 +121,19 @@ def run_funnel(spark: SparkSession, root: str, version: str = scoring.DEFAULT_VE
 
 def review_digest(spark: SparkSession, root: str, version: str = scoring.DEFAULT_VERSION) -> DataFrame:
     """Display rows of each run's selected events, with the run's totals repeated."""
-    from eventloom.functions.times import clock_text, parse_time
+    from eventloom.functions.times import clock_text, with_time
 
     events, model, rules, venues = load_inputs(spark, root, version)
     scored = scoring.apply_decision_policy(scoring.score_events(events.filter(~is_blank("title")), model), model)
-    scored = (scored.withColumn("duration_days", duration_days())
+    scored = (with_duration(scored)
               .withColumn("_selected", (F.col("predicted") == 1)
                           & (F.col("duration_days").isNull() | (F.col("duration_days") <= MAX_DAYS))))
     totals = scored.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_all"), F.count_if("_selected").alias("n_selected"),
         F.count_if(F.col("_selected") & F.col("needs_review")).alias("n_selected_review"))
-    start = parse_time("start").local()
-    rows = scored.filter("_selected").select(
+    rows = with_time(scored.filter("_selected"), "start", "_st").select(
         "run_id", "row_id", trim_ws("title").alias("title"),
-        F.coalesce(clock_text(start, "datetime"), F.lit("N/A")).alias("start_text"),
+        F.coalesce(clock_text(F.col("_st_local"), "datetime"), F.lit("N/A")).alias("start_text"),
         "location", F.round(F.col("confidence") * 100, 1).alias("confidence_pct"), "needs_review")
     return rows.join(totals, "run_id").select(
         "run_id", "row_id", "title", "start_text", "location", "confidence_pct", "needs_review",

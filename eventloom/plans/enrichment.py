@@ -182,7 +182,8 @@ def calendar_payload(events: DataFrame) -> DataFrame:
     """Calendar post fields of titled events (see ``build_calendar_payload``)."""
     df = events.filter(~is_blank("title"))
     df = enrich.classify_price(df)
-    s, e = parse_time("start").wall, parse_time("end").wall
+    df = df.withColumn("_sw", parse_time("start").wall).withColumn("_ew", parse_time("end").wall)
+    s, e = F.col("_sw"), F.col("_ew")
     return df.select("row_id", F.when(~is_blank("uid"), trim_ws("uid")).alias("uid"),
                      *clock_parts(s, "start")[:5], clock_parts(e, "end")[0],
                      F.when(F.col("paid_status") == "FREE", F.lit("yes")).otherwise(F.lit("no")).alias("free_flag"))

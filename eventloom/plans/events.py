@@ -128,10 +128,14 @@ SELECT row_id, {Q.wall('start')} AS start_wall FROM raw_events
 """
 
 
-def duration_days(start: str = "start", end: str = "end", zone: str = SITE_ZONE):
-    """Whole days from start to end (site wall clock), floored; NULL if either is missing."""
-    s, e = parse_time(start).local(zone), parse_time(end).local(zone)
-    return F.floor((ntz_epoch(e) - ntz_epoch(s)) / F.lit(86400)).cast("long")
+def with_duration(df: DataFrame, start: str = "start", end: str = "end", zone: str = SITE_ZONE) -> DataFrame:
+    """Adds ``duration_days``: whole days from start to end (site wall clock), floored;
+    NULL if either is missing.  Parsed parts are materialized as columns first, so
+    each text is parsed once."""
+    df = with_time(with_time(df, start, "_ds", zone), end, "_de", zone)
+    days = F.floor((ntz_epoch(F.col("_de_local")) - ntz_epoch(F.col("_ds_local"))) / F.lit(86400)).cast("long")
+    return df.withColumn("duration_days", days).drop(*[f"{p}_{x}" for p in ("_ds", "_de")
+                                                      for x in ("wall", "off", "local")])
 
 
 def keep_publishable_duration(df: DataFrame, max_days: int = 60) -> DataFrame:
@@ -140,7 +144,7 @@ def keep_publishable_duration(df: DataFrame, max_days: int = 60) -> DataFrame:
 
 
 def select_publishable(spark: SparkSession, root: str, max_days: int = 60) -> DataFrame:
-    df = raw_events(spark, root).select("row_id", duration_days().alias("duration_days"))
+    df = with_duration(raw_events(spark, root).select("row_id", "start", "end")).select("row_id", "duration_days")
     return keep_publishable_duration(df, max_days)
 
 
@@ -199,10 +203,10 @@ def ingest(events: DataFrame, zone: str = SITE_ZONE) -> tuple[DataFrame, DataFra
             .agg(F.max_by(F.struct("row_id", "title", "uid", "url", "start", "source"),
                           F.struct("scraped_at", "row_id")).alias("k"),
                  F.count(F.lit(1)).alias("n_copies")))
-    table = kept.select(
+    table = with_time(kept.withColumn("_start", F.col("k.start")), "_start", "_k", zone).select(
         "event_key", F.col("k.row_id").alias("row_id"), trim_ws("k.title").alias("title"),
         blank_to_null("k.uid").alias("uid"), F.col("k.url").alias("url"),
-        parse_time("k.start").local(zone).alias("start_local"),
+        F.col("_k_local").alias("start_local"),
         F.col("k.source").alias("source"), "n_copies")
     return table, quarantine
 
