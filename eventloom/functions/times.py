@@ -131,3 +131,32 @@ def local_time(raw: str | Column, zone: str = SITE_ZONE) -> Column:
 
 def wall_time(raw: str | Column) -> Column:
     return parse_time(raw).wall
+
+
+def local_epoch(raw: str | Column, zone: str = SITE_ZONE) -> Column:
+    """Epoch of the site wall clock of a raw time text (wall clock read as UTC), or NULL.
+
+    Computed from the text's digits with every term referring to the raw column
+    itself, so however often the optimizer substitutes this expression its size
+    stays linear.  Zoned values are shifted by the zone's offset at their instant.
+    """
+    c = col_of(raw)
+    matched = F.coalesce(c.rlike(_TIME_RE), F.lit(False))
+    has_time = F.length(c) > 10
+
+    def num(pos: int, n: int, time_part: bool = False) -> Column:
+        v = F.substring(c, pos, n).try_cast("int")
+        return F.when(has_time, v).otherwise(F.lit(0)) if time_part else v
+
+    y, mo, d = num(1, 4), num(6, 2), num(9, 2)
+    h, mi, sec = num(12, 2, True), num(15, 2, True), num(18, 2, True)
+    valid = matched & F.try_make_timestamp_ntz(y, mo, d, h, mi, sec.cast("decimal(8,6)")).isNotNull()
+    day = F.unix_date(F.to_date(F.try_make_timestamp_ntz(y, mo, d, F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"))))
+    wall = day.cast("long") * 86400 + h * 3600 + mi * 60 + sec
+    off = F.substring(c, 20, 6)
+    sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    off_s = (F.when(off == "", F.lit(None).cast("long")).when(off == "Z", F.lit(0).cast("long"))
+             .otherwise((sign * (F.substring(off, 2, 2).try_cast("int") * 3600
+                                 + F.substring(off, 5, 2).try_cast("int") * 60)).cast("long")))
+    shifted = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(wall - off_s), zone))
+    return F.when(valid, F.when(off_s.isNull(), wall).otherwise(shifted))

@@ -23,7 +23,7 @@ from eventloom.functions.text import (
     url_host,
     url_without_query,
 )
-from eventloom.functions.times import SITE_ZONE, ParsedTime, ntz_epoch, parse_time, with_time
+from eventloom.functions.times import SITE_ZONE, local_epoch, ntz_epoch, parse_time, with_time
 from eventloom.sources.tables import read_table, spread_rows
 
 
@@ -130,12 +130,9 @@ SELECT row_id, {Q.wall('start')} AS start_wall FROM raw_events
 
 def with_duration(df: DataFrame, start: str = "start", end: str = "end", zone: str = SITE_ZONE) -> DataFrame:
     """Adds ``duration_days``: whole days from start to end (site wall clock), floored;
-    NULL if either is missing.  Parsed parts are materialized as columns first, so
-    each text is parsed once."""
-    df = with_time(with_time(df, start, "_ds", zone), end, "_de", zone)
-    days = F.floor((ntz_epoch(F.col("_de_local")) - ntz_epoch(F.col("_ds_local"))) / F.lit(86400)).cast("long")
-    return df.withColumn("duration_days", days).drop(*[f"{p}_{x}" for p in ("_ds", "_de")
-                                                      for x in ("wall", "off", "local")])
+    NULL if either is missing or unparseable."""
+    days = F.floor((local_epoch(end, zone) - local_epoch(start, zone)) / F.lit(86400)).cast("long")
+    return df.withColumn("duration_days", days)
 
 
 def keep_publishable_duration(df: DataFrame, max_days: int = 60) -> DataFrame:
