@@ -31,6 +31,9 @@ from pyspark.sql import functions as F
 from eventloom.llm import textbytes as tb
 
 BUCKET_BYTES = 8 << 20
+# What a task gathers before it sorts it by bucket and sends it on.
+FLUSH_DIGITS = 1 << 20
+FLUSH_BYTES = 8 << 20
 _NO_REPLY = np.iinfo(np.int64).min
 
 
@@ -90,32 +93,45 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
     return at[new], np.diff(np.r_[new, len(at)]), digits[chosen[new]], np.searchsorted(offsets, at[new], "right") - 1
 
 
-def _first_digits(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """For each slice: the digits to ask about by bucket, and those already found in two of its documents."""
+def _gathered(parts: Iterator[tuple[np.ndarray, ...]], limit: int) -> Iterator[list[np.ndarray]]:
+    """Joins small tuples of arrays into larger ones, each filled until its first array exceeds ``limit``."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size > limit:
+            yield [np.concatenate(x) for x in zip(*held, strict=True)]
+            held, size = [], 0
+    if held:
+        yield [np.concatenate(x) for x in zip(*held, strict=True)]
+
+
+def _digits(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
         batch = batch.filter(batch["doc_id"].is_valid())
         ids = batch["doc_id"].to_numpy()
         for first, last, data, offsets in tb.text_slices(batch):
             _, _, keys, row = _runs(data, offsets, length)
-            docs = ids[first:last][row]
-            order = np.lexsort((docs, keys))
-            keys, docs = keys[order], docs[order]
-            one = np.r_[True, (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1])][:len(keys)]
-            keys, docs = keys[one], docs[one]
-            edges = tb.stretches(keys)
-            several = np.repeat(np.diff(edges) > 1, np.diff(edges))
-            out = []
-            if several.any():
-                out.append((int(docs[0]) % buckets, tb.pack(keys[several]), tb.pack(docs[several]), True))
-            heads = np.zeros(len(keys), bool)
-            heads[edges[:-1]] = True
-            docs = np.where(several, _NO_REPLY, docs)[heads]
-            keys = keys[heads]
-            places = tb.bucket_of(keys, buckets)
-            cuts = tb.stretches(places)
-            out += [(int(places[a]), tb.pack(keys[a:b]), tb.pack(docs[a:b]), False)
-                    for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield tb.bucket_rows(out, ["bucket", "keys", "docs", "known"])
+            yield keys, ids[first:last][row]
+
+
+def _first_digits(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The digits to ask about by bucket, and those already found in two documents of this task."""
+    for keys, docs in _gathered(_digits(batches, length), FLUSH_DIGITS):
+        order = np.lexsort((docs, keys))
+        keys, docs = keys[order], docs[order]
+        one = np.r_[True, (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1])]
+        keys, docs = keys[one], docs[one]
+        edges = tb.stretches(keys)
+        several = np.repeat(np.diff(edges) > 1, np.diff(edges))
+        out = []
+        if several.any():
+            out.append((int(docs[0]) % buckets, tb.pack(keys[several]), tb.pack(docs[several]), True))
+        docs, keys = np.where(several, _NO_REPLY, docs)[edges[:-1]], keys[edges[:-1]]
+        places = tb.bucket_of(keys, buckets)
+        cuts = tb.stretches(places)
+        out += [(int(places[a]), tb.pack(keys[a:b]), tb.pack(docs[a:b]), False) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        yield tb.bucket_rows(out, ["bucket", "keys", "docs", "known"])
 
 
 def _by_document(docs: np.ndarray, values: np.ndarray, name: str) -> pa.Table:
@@ -163,9 +179,13 @@ def _spans(at: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, n
     return docs[new], at[new] << 32 | (at[last] + length)
 
 
-def _open_windows(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Windows with a shared first digit: those that this slice settles, and by bucket the bytes of the others."""
-    names = ["bucket", "data", "counts", "docs", "starts", "known"]
+def _segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Windows with a shared first digit, slice by slice.
+
+    Yields bytes, then for each stretch of windows its digit, number of windows,
+    document and place.  Windows that a smaller document of the slice holds are
+    settled: their stretches have no bytes and the span to remove as place.
+    """
     for batch in batches:
         batch = batch.filter(pa.compute.and_(batch["doc_id"].is_valid(), batch["found"].is_valid()))
         ids = batch["doc_id"].to_numpy()
@@ -176,24 +196,32 @@ def _open_windows(batches: Iterator[pa.RecordBatch], length: int, buckets: int)
             at, run = tb.ranges(starts, counts), np.repeat(np.arange(len(starts)), counts)
             docs = ids[first:last][row[run]]
             settled = _in_smaller(tb.window_hashes(data, length)[at], docs)
-            out = []
-            if settled.any():
-                held, spans = _spans((at - offsets[row[run]])[settled], docs[settled], length)
-                out.append((int(held[0]) % buckets, b"", b"", tb.pack(held), tb.pack(spans), True))
+            held, spans = _spans((at - offsets[row[run]])[settled], docs[settled], length)
             at, run = at[~settled], run[~settled]
-            if len(at):
-                new = np.flatnonzero(np.r_[True, (at[1:] != at[:-1] + 1) | (run[1:] != run[:-1])])
-                begin, count, run = at[new], np.diff(np.r_[new, len(at)]), run[new]
-                order = np.argsort(keys[run], kind="stable")
-                begin, count, run = begin[order], count[order], run[order]
-                places = tb.bucket_of(keys[run], buckets)
-                cuts = tb.stretches(places)
-                for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                    held = row[run[a:b]]
-                    out.append((int(places[a]), tb.pack(data[tb.ranges(begin[a:b], count[a:b] + length - 1)]),
-                                tb.pack(count[a:b]), tb.pack(ids[first:last][held]),
-                                tb.pack(begin[a:b] - offsets[held]), False))
-            yield tb.bucket_rows(out, names)
+            new = np.flatnonzero(np.r_[True, (at[1:] != at[:-1] + 1) | (run[1:] != run[:-1])][:len(at)])
+            begin, count, run = at[new], np.diff(np.r_[new, len(at)]), run[new]
+            none = np.zeros(len(held), np.int64)
+            yield (data[tb.ranges(begin, count + length - 1)], np.concatenate([keys[run], none.view(np.uint64)]), np.concatenate([count, none]),
+                   np.concatenate([ids[first:last][row[run]], held]), np.concatenate([begin - offsets[row[run]], spans]))
+
+
+def _open_windows(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """By bucket, the bytes of windows that other tasks may hold too; and the spans that are settled."""
+    for data, keys, count, docs, starts in _gathered(_segments(batches, length), FLUSH_BYTES):
+        known = count == 0
+        out = []
+        if known.any():
+            out.append((int(docs[known][0]) % buckets, b"", b"", tb.pack(docs[known]), tb.pack(starts[known]), True))
+        keys, count, docs, starts = keys[~known], count[~known], docs[~known], starts[~known]
+        size = count + length - 1
+        begin = np.cumsum(size) - size
+        order = np.argsort(keys, kind="stable")
+        places = tb.bucket_of(keys[order], buckets)
+        cuts = tb.stretches(places)
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            o = order[a:b]
+            out.append((int(places[a]), tb.pack(data[tb.ranges(begin[o], size[o])]), tb.pack(count[o]), tb.pack(docs[o]), tb.pack(starts[o]), False))
+        yield tb.bucket_rows(out, ["bucket", "data", "counts", "docs", "starts", "known"])
 
 
 def _repeated_windows(group: pa.Table, length: int) -> pa.Table:

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 8192
 
 # Space and the control characters 9 to 13 separate words.
@@ -41,7 +41,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yields ``(first_row, last_row, data, offsets)``; a null text counts as empty."""
     texts = batch.column(column)
     if texts.null_count:
@@ -55,7 +55,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[i
     data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
     at = 0
     while at < n:
-        end = int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1
         end = min(max(end, at + 1), at + SLICE_ROWS, n)
         yield at, end, data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at]
         at = end
@@ -84,10 +84,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """The hash of the ``length`` bytes that start at each position."""
-    if len(data) < length:
-        return np.zeros(0, np.uint64)
-    sums, down = _prefix_sums(data)
-    return mix((sums[length:] - sums[:-length]) * down[:len(data) - length + 1])
+    out = np.empty(max(0, len(data) - length + 1), np.uint64)
+    for at in range(0, len(out), SLICE_BYTES):
+        sums, down = _prefix_sums(data[at:at + SLICE_BYTES + length - 1])
+        out[at:at + SLICE_BYTES] = mix((sums[length:] - sums[:-length]) * down[:len(sums) - length])
+    return out
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
