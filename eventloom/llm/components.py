@@ -11,6 +11,11 @@ def _smallest(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
 
 
+def _content(links: DataFrame) -> tuple:
+    """Equal for equal sets of links."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the links ``(a, b)``; a component is named by its smallest node.
 
@@ -20,19 +25,15 @@ def components(links: DataFrame) -> DataFrame:
     links is aggregated before the shuffle and split by the skew join, never
     gathered.  Each round is written to the checkpoint folder.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
-    while True:
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before, now = None, _content(links)
+    while now != before:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (both.join(_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-                 .where("a <> b").distinct())
+        large = both.join(_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
         small = large.join(_smallest(large), "a")
-        links = (small.select(F.col("b").alias("a"), F.col("root").alias("b"))
-                 .unionByName(small.select("a", F.col("root").alias("b"))).where("a <> b").distinct().checkpoint())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
+        links = (small.select(F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("root").alias("b")), F.struct("a", F.col("root").alias("b")))))
+                 .select("col.*").where("a <> b").distinct().checkpoint())
+        before, now = now, _content(links)
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component")))

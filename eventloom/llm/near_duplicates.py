@@ -216,7 +216,7 @@ def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
 
 def _closure(group: pa.Table, percent: int) -> pa.Table:
     """Connects the documents of each pair of blocks: everyone is compared with whoever isn't connected yet."""
-    group = group.combine_chunks().sort_by("pair")
+    group = group.combine_chunks().sort_by([("pair", "ascending"), ("doc_id", "ascending")])
     docs, pair = group["doc_id"].to_numpy(), group["pair"].to_numpy()
     links = []
     edges = tb.stretches(pair)
@@ -228,13 +228,14 @@ def _closure(group: pa.Table, percent: int) -> pa.Table:
 
 
 def _connect(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs of a set and the first set that it is connected with."""
     names, flat = np.unique(np.concatenate(sets), return_inverse=True)
     size = np.array([len(s) for s in sets])
     at = np.cumsum(size) - size
     mine = np.zeros(len(names), bool)
     rest, links = np.arange(len(sets)), []
     while len(rest):
-        waiting, rest = [rest[0]], rest[1:]
+        root, waiting, rest = int(rest[0]), [rest[0]], rest[1:]
         held = flat[tb.ranges(at[rest], size[rest])]
         while waiting and len(rest):
             one = waiting.pop()
@@ -244,7 +245,7 @@ def _connect(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             mine[own] = False
             close = 100 * common >= percent * (size[one] + size[rest] - common)
             if close.any():
-                links += [(int(x), int(one)) for x in rest[close]]
+                links += [(int(x), root) for x in rest[close]]
                 waiting += rest[close].tolist()
                 held, rest = held[np.repeat(~close, size[rest])], rest[~close]
     return links
