@@ -25,15 +25,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.llm import textbytes as tb
 
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 # What a task gathers before it sorts it by bucket and sends it on.
-FLUSH_DIGITS = 1 << 20
-FLUSH_BYTES = 8 << 20
+FLUSH_DIGITS = 1 << 19
+FLUSH_BYTES = 4 << 20
 _NO_REPLY = np.iinfo(np.int64).min
 
 
@@ -106,6 +107,11 @@ def _gathered(parts: Iterator[tuple[np.ndarray, ...]], limit: int) -> Iterator[l
         yield [np.concatenate(x) for x in zip(*held, strict=True)]
 
 
+def _aside(number: np.uint64) -> int:
+    """A bucket of their own for answers that need no others: below zero, and different from task to task."""
+    return -1 - int(number >> np.uint64(2))
+
+
 def _digits(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
         batch = batch.filter(batch["doc_id"].is_valid())
@@ -126,7 +132,7 @@ def _first_digits(batches: Iterator[pa.RecordBatch], length: int, buckets: int)
         several = np.repeat(np.diff(edges) > 1, np.diff(edges))
         out = []
         if several.any():
-            out.append((int(docs[0]) % buckets, tb.pack(keys[several]), tb.pack(docs[several]), True))
+            out.append((_aside(keys[0]), tb.pack(keys[several]), tb.pack(docs[several]), True))
         docs, keys = np.where(several, _NO_REPLY, docs)[edges[:-1]], keys[edges[:-1]]
         places = tb.bucket_of(keys, buckets)
         cuts = tb.stretches(places)
@@ -144,7 +150,7 @@ def _by_document(docs: np.ndarray, values: np.ndarray, name: str) -> pa.Table:
 def _shared_digits(group: pa.Table) -> pa.Table:
     """The digits that at least two documents hold, for each document that asked."""
     known = group.filter(group["known"])
-    asked = group.filter(pa.compute.invert(group["known"]))
+    asked = group.filter(pc.invert(group["known"]))
     keys, docs = tb.unpack_all(asked["keys"], np.uint64), tb.unpack_all(asked["docs"], np.int64)
     order = np.argsort(keys, kind="stable")
     keys, docs = keys[order], docs[order]
@@ -187,7 +193,7 @@ def _segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[
     settled: their stretches have no bytes and the span to remove as place.
     """
     for batch in batches:
-        batch = batch.filter(pa.compute.and_(batch["doc_id"].is_valid(), batch["found"].is_valid()))
+        batch = batch.filter(pc.and_(batch["doc_id"].is_valid(), batch["found"].is_valid()))
         ids = batch["doc_id"].to_numpy()
         for first, last, data, offsets in tb.text_slices(batch):
             starts, counts, keys, row = _runs(data, offsets, length)
@@ -211,7 +217,7 @@ def _open_windows(batches: Iterator[pa.RecordBatch], length: int, buckets: int)
         known = count == 0
         out = []
         if known.any():
-            out.append((int(docs[known][0]) % buckets, b"", b"", tb.pack(docs[known]), tb.pack(starts[known]), True))
+            out.append((_aside(keys[~known][:1].sum() ^ docs.astype(np.uint64).sum()), b"", b"", tb.pack(docs[known]), tb.pack(starts[known]), True))
         keys, count, docs, starts = keys[~known], count[~known], docs[~known], starts[~known]
         size = count + length - 1
         begin = np.cumsum(size) - size
@@ -227,7 +233,7 @@ def _open_windows(batches: Iterator[pa.RecordBatch], length: int, buckets: int)
 def _repeated_windows(group: pa.Table, length: int) -> pa.Table:
     """Byte spans of windows that a smaller document holds."""
     known = group.filter(group["known"])
-    asked = group.filter(pa.compute.invert(group["known"]))
+    asked = group.filter(pc.invert(group["known"]))
     data, counts = tb.unpack_all(asked["data"], np.uint8), tb.unpack_all(asked["counts"], np.int64)
     docs, starts = tb.unpack_all(asked["docs"], np.int64), tb.unpack_all(asked["starts"], np.int64)
     sizes = counts + length - 1
