@@ -98,6 +98,12 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, counts) + np.arange(total)
 
 
+def pieces(whole: bytes | list, sizes: np.ndarray) -> list:
+    """``whole`` cut into parts of these sizes."""
+    ends = np.cumsum(sizes).tolist()
+    return [whole[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)] if ends else []
+
+
 def pack(values: np.ndarray) -> bytes:
     """Numbers as compressed bytes; bytes of equal weight stand together, which compresses sorted values well."""
     return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes())

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from eventloom.llm import textbytes as tb
 from eventloom.llm.huffman import Codebook, code_lengths
-from eventloom.llm.tokens import SLICE_BYTES, SliceEncoder
+from eventloom.llm.tokens import SLICE_BYTES, worker_encoder
 from eventloom.session import checkpoint_dir
 
 LONGEST_CODE = 18
@@ -49,12 +49,12 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
     then moved, so a task that runs again replaces its own file by an equal one.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(definition)
+    shared, name = spark.sparkContext.broadcast(definition), uuid.uuid4().hex
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
     blocks = (ordered.withColumn("part", F.spark_partition_id())
-              .mapInArrow(lambda b: _encode(b, shared.value, end_id), "part int, place int, docs binary, counts binary, ids binary, used binary"))
+              .mapInArrow(lambda b: _encode(b, name, shared.value, end_id), "part int, place int, docs binary, counts binary, ids binary, used binary"))
     stored = f"{folder}/blocks"
     blocks.write.option("compression", "none").parquet(stored)
 
@@ -68,13 +68,13 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
      .write.format("noop").mode("append").save())
 
 
-def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], name: str, definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encoder, place = SliceEncoder(tokenizer_encoder(definition)), 0
+    encoder, place = worker_encoder(name, lambda: tokenizer_encoder(definition)), 0
     for batch in batches:
         for first, last, data, offsets in tb.text_slices(batch, size=SLICE_BYTES):
             ids, counts = encoder(data, offsets)
-            ids = np.insert(ids, np.cumsum(counts), end_id)
+            ids = np.insert(ids, np.cumsum(counts), end_id)  # after each document
             uses = np.bincount(ids)
             kind = np.uint16 if len(uses) <= 1 << 16 else np.uint32
             row = [batch["part"][first].as_py(), place, tb.pack(batch["doc_id"].to_numpy()[first:last]), tb.pack(counts + 1),

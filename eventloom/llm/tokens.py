@@ -1,8 +1,7 @@
 """Byte-level BPE encoding and decoding of text columns.
 
-A text is cut at spaces that follow a character other than white space; no match
-of the split pattern reaches over such a place.  Each distinct segment of a slice
-is encoded once, and the ids of all segments are put together in NumPy.  Texts
+A text is cut into segments at places that no match of the split pattern reaches
+over, mostly at spaces.  Each distinct segment of a slice is encoded once, and the ids of all segments are put together in NumPy.  Texts
 are always encoded whole.
 """
 
@@ -10,10 +9,13 @@ from __future__ import annotations
 
 import base64
 import os
+import uuid
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +25,16 @@ from eventloom.llm import textbytes as tb
 # Contractions, letters, digits and other marks with the space before them, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE_BYTES = 6 << 20
-# Distinct segments whose ids a worker remembers; beyond it the memory is emptied.
-REMEMBERED = 400_000
+# Segments whose ids a worker remembers, the first it meets; others are encoded again in each slice.
+REMEMBERED = 250_000
 # Bytes of words that are merged side by side.
 MERGE_CELLS = 1 << 19
 
 _NONE = np.iinfo(np.int64).max
+_PLAIN, _LETTER, _MARK = np.zeros((3, 256), bool)
+_PLAIN[33:127] = True
+_LETTER[65:91] = _LETTER[97:123] = True
+_MARK[list(b",.;:!?")] = True
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -73,7 +79,7 @@ class MergeTable:
             at = end
         return out
 
-    def _merge(self, words: list[bytes], width: int) -> Iterator[list[int]]:
+    def _merge(self, words: list[bytes], width: int) -> list[list[int]]:
         n, places = len(words), np.arange(width)
         raw = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8).reshape(n, width)
         size = np.array([len(w) for w in words])[:, None]
@@ -108,8 +114,8 @@ class MergeTable:
                     tree[live, node] = np.minimum(tree[live, 2 * node], tree[live, 2 * node + 1])
                     node //= 2
             live = live[tree[live, 1] != _NONE]
-        for row in token:
-            yield row[row >= 0].tolist()
+        live = token >= 0
+        return tb.pieces(token[live].tolist(), live.sum(axis=1))
 
 
 def split_encoder(ranks: dict[bytes, int]) -> Callable[[list[bytes]], list[list[int]]]:
@@ -126,15 +132,20 @@ def split_encoder(ranks: dict[bytes, int]) -> Callable[[list[bytes]], list[list[
 
 
 def _segments(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where segments begin: at the first byte of each text, and at spaces after a visible character."""
-    space = data == 32
+    """Where segments begin: places that no match of the split pattern reaches over.
+
+    These are the first byte of each text, a space or line break after a visible
+    character, the character after a single line break, and a mark after a letter.
+    """
     one, two = np.zeros(len(data), np.uint8), np.zeros(len(data), np.uint8)
     one[1:], two[2:] = data[:-1], data[:-2]
     # The last two bytes of white space beyond ASCII, with some marks that share them.
     wide = (two == 0x80) | ((two == 0xC2) & ((one == 0x85) | (one == 0xA0))) | ((two == 0x9A) & (one == 0x80)) | ((two == 0x81) & (one == 0x9F))
-    space &= (one > 32) & ((one < 0x80) | ~wide)
-    space[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
-    return np.flatnonzero(space)
+    begins = ((data == 32) | (data == 10)) & (one > 32) & ((one < 0x80) | ~wide)
+    begins |= (one == 10) & _PLAIN[two] & _PLAIN[data]
+    begins |= _MARK[data] & (_LETTER[one] | ((two == 0xC3) & (one >= 0x80) & (one != 0x97) & (one != 0xB7)))
+    begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+    return np.flatnonzero(begins)
 
 
 class SliceEncoder:
@@ -148,14 +159,14 @@ class SliceEncoder:
         starts = _segments(data, offsets)
         ends = np.r_[starts, len(data)].astype(np.int32)
         found = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
-        distinct = found.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [s for s in distinct if s not in self.known]
-        for segment, ids in zip(new, self.encode(new), strict=True):
-            self.known[segment] = np.array(ids, np.int32).tobytes()
-        ids = [self.known[s] for s in distinct]
-        size = np.array([len(x) for x in ids], np.int64) // 4
+        distinct = tb.pieces(found.dictionary.buffers()[2].to_pybytes(), pc.binary_length(found.dictionary).to_numpy()) if len(starts) else []
+        known = self.known
+        new = [x for x in distinct if x not in known]
+        fresh = {x: array("i", ids).tobytes() for x, ids in zip(new, self.encode(new), strict=True)}
+        ids = [known.get(x) or fresh[x] for x in distinct]
+        if len(known) < REMEMBERED:
+            known.update(fresh)
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         code = found.indices.to_numpy()
         taken = np.r_[0, np.cumsum(size[code])] if len(code) else np.zeros(1, np.int64)
         flat = np.frombuffer(b"".join(ids), np.int32)
@@ -163,17 +174,28 @@ class SliceEncoder:
         return flat[tb.ranges((np.cumsum(size) - size)[code], size[code])], np.diff(taken[first])
 
 
+_encoders: dict[str, SliceEncoder] = {}
+
+
+def worker_encoder(name: str, build: Callable[[], Callable[[list[bytes]], list[list[int]]]]) -> SliceEncoder:
+    """The encoder of this name, kept by the Python worker for its next tasks; the last one only."""
+    if name not in _encoders:
+        _encoders.clear()
+        _encoders[name] = SliceEncoder(build())
+    return _encoders[name]
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """Encodes each text without special tokens.
 
     Returns all columns but ``text`` in the struct ``document`` and ``ids``.  A
     null text is empty and has no ids.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared, name = docs.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
     rows = docs.select(F.struct(*[c for c in docs.columns if c != text]).alias("document"), F.coalesce(text, F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SliceEncoder(split_encoder(shared.value))
+        encoder = worker_encoder(name, lambda: split_encoder(shared.value))
         for batch in batches:
             for first, last, data, offsets in tb.text_slices(batch, size=SLICE_BYTES):
                 ids, counts = encoder(data, offsets)
