@@ -91,7 +91,9 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
         return at, at, digits[:0], at
     chosen = (least[at] & place).astype(np.int64)
     new = np.flatnonzero(np.r_[True, (chosen[1:] != chosen[:-1]) | (at[1:] != at[:-1] + 1)])
-    return at[new], np.diff(np.r_[new, len(at)]), digits[chosen[new]], np.searchsorted(offsets, at[new], "right") - 1
+    # The smallest hashes crowd near zero; mixed again, they spread over the buckets.
+    keys = tb.mix(~digits[chosen[new]])
+    return at[new], np.diff(np.r_[new, len(at)]), keys, np.searchsorted(offsets, at[new], "right") - 1
 
 
 def _gathered(parts: Iterator[tuple[np.ndarray, ...]], limit: int) -> Iterator[list[np.ndarray]]:
