@@ -58,13 +58,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
 
     asked = rows.select("doc_id", "text").mapInArrow(lambda b: _first_digits(b, length, buckets),
                                                      "bucket long, keys binary, docs binary, known boolean")
-    shared = (asked.groupBy("bucket").applyInArrow(_shared_digits, "doc_id long, keys binary")
-              .groupBy("doc_id").agg(F.collect_list("keys").alias("found")))
+    shared = (asked.groupBy("bucket").applyInArrow(_shared_digits, "doc_id long, key long")
+              .groupBy("doc_id").agg(F.collect_list("key").alias("found")))
     windows = rows.join(shared, "doc_id", "left").mapInArrow(
         lambda b: _open_windows(b, length, buckets),
         "bucket long, data binary, counts binary, docs binary, starts binary, known boolean")
-    removed = (windows.groupBy("bucket").applyInArrow(lambda t: _repeated_windows(t, length), "doc_id long, spans binary")
-               .groupBy("doc_id").agg(F.collect_list("spans").alias("found")))
+    removed = (windows.groupBy("bucket").applyInArrow(lambda t: _repeated_windows(t, length), "doc_id long, span long")
+               .groupBy("doc_id").agg(F.collect_list("span").alias("found")))
     fields = rows.join(removed, "doc_id", "left").select("document", "text", "found")
     schema = f"document {fields.schema['document'].dataType.simpleString()}, " \
              "n_bytes long, n_removed long, n_spans long, kept binary"
@@ -143,10 +143,9 @@ def _first_digits(batches: Iterator[pa.RecordBatch], length: int, buckets: int)
 
 
 def _by_document(docs: np.ndarray, values: np.ndarray, name: str) -> pa.Table:
+    """A row for each value; those of a document stand together, which compresses well."""
     order = np.argsort(docs, kind="stable")
-    docs, values = docs[order], values[order]
-    edges = tb.stretches(docs)
-    return pa.table({"doc_id": docs[edges[:-1]], name: tb.binary_rows(values, edges)})
+    return pa.table({"doc_id": docs[order], name: values[order].view(np.int64)})
 
 
 def _shared_digits(group: pa.Table) -> pa.Table:
@@ -159,7 +158,7 @@ def _shared_digits(group: pa.Table) -> pa.Table:
     sizes = np.diff(tb.stretches(keys))
     answer = np.repeat(sizes > 1, sizes) & (docs != _NO_REPLY)
     return _by_document(np.concatenate([docs[answer], tb.unpack_all(known["docs"], np.int64)]),
-                        np.concatenate([keys[answer], tb.unpack_all(known["keys"], np.uint64)]), "keys")
+                        np.concatenate([keys[answer], tb.unpack_all(known["keys"], np.uint64)]), "key")
 
 
 def _in_smaller(windows: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -173,11 +172,6 @@ def _in_smaller(windows: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return out
 
 
-def _found(column: pa.Array, dtype: type) -> np.ndarray:
-    """All numbers in a column of lists of binary values."""
-    return np.frombuffer(b"".join(column.flatten().drop_null().to_pylist()), dtype)
-
-
 def _spans(at: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Runs of neighbouring windows of one document as ``[start, end)`` byte pairs packed into one number."""
     if not len(at):
@@ -199,7 +193,7 @@ def _segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[
         ids = batch["doc_id"].to_numpy()
         for first, last, data, offsets in tb.text_slices(batch):
             starts, counts, keys, row = _runs(data, offsets, length)
-            shared = np.isin(keys, _found(batch["found"][first:last], np.uint64))
+            shared = np.isin(keys, batch["found"][first:last].flatten().to_numpy().view(np.uint64))
             starts, counts, keys, row = starts[shared], counts[shared], keys[shared], row[shared]
             at, run = tb.ranges(starts, counts), np.repeat(np.arange(len(starts)), counts)
             docs = ids[first:last][row[run]]
@@ -244,7 +238,7 @@ def _repeated_windows(group: pa.Table, length: int) -> pa.Table:
     repeated = _in_smaller(windows, held)
     held, spans = _spans(tb.ranges(starts, counts)[repeated], held[repeated], length)
     return _by_document(np.concatenate([held, tb.unpack_all(known["docs"], np.int64)]),
-                        np.concatenate([spans, tb.unpack_all(known["starts"], np.int64)]), "spans")
+                        np.concatenate([spans, tb.unpack_all(known["starts"], np.int64)]), "span")
 
 
 def _cut(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
@@ -253,9 +247,8 @@ def _cut(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[
         for first, last, data, offsets in tb.text_slices(batch):
             found = batch["found"][first:last]
             depth = np.zeros(len(data) + 1, np.int64)
-            parts = [np.frombuffer(b"".join(x or ()), np.int64) for x in found.to_pylist()]
-            spans = np.concatenate(parts)
-            base = np.repeat(offsets[:-1], [len(x) for x in parts])
+            spans = found.flatten().to_numpy()
+            base = np.repeat(offsets[:-1], found.value_lengths().fill_null(0).to_numpy())
             np.add.at(depth, base + (spans >> 32), 1)
             np.add.at(depth, base + (spans & 0xFFFFFFFF), -1)
             gone = np.cumsum(depth)[:-1] > 0
