@@ -1,11 +1,10 @@
 """Global positions over a sorted DataFrame without a single-partition window.
 
-``with_positions`` range-partitions and sorts the rows (a distributed sort),
-numbers rows inside each partition and adds the row counts of the earlier
-partitions.  The offsets table has one row per partition, so it is bounded by
-the partition count and is broadcast.  Both uses of the sorted rows read the
-same shuffle output, so the numbering is consistent, and a retried task
-rebuilds exactly its own sorted partition.
+``with_positions`` range-partitions and sorts the rows (a distributed sort) and
+writes them with the partition they fell into to the checkpoint folder.  Both the
+row counts of the partitions and the numbered rows are read from that one copy, so
+they agree however later stages are planned.  The counts have one row for each
+partition and are broadcast.
 """
 
 from __future__ import annotations
@@ -13,15 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.session import checkpoint_dir
+
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Adds ``name``: 1-based position of each row in the total order ``order``.
 
     ``order`` must end in a unique column so the order is total.
     """
-    s = (df.orderBy(*order)
-         .withColumn("_pid", F.spark_partition_id())
-         .withColumn("_mid", F.monotonically_increasing_id()))
+    checkpoint_dir(df.sparkSession)
+    s = (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+         .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
     counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -15,7 +15,7 @@ from eventloom.functions.text import blank_to_null, is_blank, trim_ws
 from eventloom.operators import enrich, scoring
 from eventloom.plans.events import event_key_col, keep_publishable_duration, with_duration
 from eventloom.sources import sinks
-from eventloom.sources.tables import read_table, spread_rows
+from eventloom.sources.tables import read_table
 
 MAX_DAYS = 60
 
@@ -23,20 +23,31 @@ CURATE_COLUMNS = ("row_id", "decision_score", "confidence", "needs_review", "pai
                   "venue_id", "image")
 
 
-def curated_events(events: DataFrame, model: scoring.LinearModel, rules: DataFrame, venues: DataFrame,
-                   min_image_score: int = 3, max_tags: int = 5) -> DataFrame:
-    """All titled events, scored and enriched, with ``duration_days`` (no selection yet)."""
-    titled = events.filter(~is_blank("title"))
-    df = scoring.score_events(titled, model)
-    df = scoring.apply_decision_policy(df, model)
-    df = enrich.classify_price(df)
-    df = enrich.extract_cost_text(df)
+def scored_events(events: DataFrame, model: scoring.LinearModel) -> DataFrame:
+    """All titled events with score, policy columns and ``duration_days``, each computed once.
+
+    The new columns pass through a generator.  Without it the optimizer copies
+    the scoring expression into every later filter on a score or duration.
+    """
+    scored = scoring.apply_decision_policy(scoring.score_events(events.filter(~is_blank("title")), model), model)
+    scored = with_duration(scored)
+    new = [c for c in scored.columns if c not in events.columns]
+    return scored.select(*events.columns, F.inline(F.array(F.struct(*new))))
+
+
+def enriched_events(df: DataFrame, rules: DataFrame, venues: DataFrame, min_image_score: int = 3, max_tags: int = 5) -> DataFrame:
+    """Adds price status, cost text, topic tags, venue, image and exclusion flag."""
+    df = enrich.extract_cost_text(enrich.classify_price(df))
     text = enrich.event_text()
     df = enrich.infer_tags(df, rules, max_tags=max_tags, text=text)
     df = enrich.resolve_venues(df, venues)
     df = enrich.assign_images(df, rules, min_score=min_image_score, text=text)
-    df = enrich.apply_exclusion_rules(df)
-    return with_duration(df)
+    return enrich.apply_exclusion_rules(df)
+
+
+def curated_events(events: DataFrame, model: scoring.LinearModel, rules: DataFrame, venues: DataFrame) -> DataFrame:
+    """All titled events, scored and enriched (no selection yet)."""
+    return enriched_events(scored_events(events, model), rules, venues)
 
 
 def select_publishable(df: DataFrame, max_days: int = MAX_DAYS, hold_for_review: bool = False) -> DataFrame:
@@ -50,14 +61,16 @@ def select_publishable(df: DataFrame, max_days: int = MAX_DAYS, hold_for_review:
 
 def load_inputs(spark: SparkSession, root: str, version: str = scoring.DEFAULT_VERSION):
     model = scoring.load_model(read_table(spark, root, "model_terms"), version)
-    return (spread_rows(read_table(spark, root, "raw_events")), model,
+    # Scoring and enriching an event takes about a millisecond, far more than moving it, and
+    # a compressed file is read by one task however many events it holds.
+    return (read_table(spark, root, "raw_events").repartition("row_id"), model,
             read_table(spark, root, "keyword_rules"), read_table(spark, root, "venues"))
 
 
 def curate_events(spark: SparkSession, root: str, version: str = scoring.DEFAULT_VERSION) -> DataFrame:
     """Publishable events with score, confidence, review flag, price status, tags, venue and image."""
     events, model, rules, venues = load_inputs(spark, root, version)
-    return select_publishable(curated_events(events, model, rules, venues)).select(*CURATE_COLUMNS)
+    return enriched_events(select_publishable(scored_events(events, model)), rules, venues).select(*CURATE_COLUMNS)
 
 
 def run_curation(spark: SparkSession, root: str, out: str, run_id: str,
@@ -152,12 +165,12 @@ def export_rows(events: DataFrame, rules: DataFrame, max_tags: int = 5) -> DataF
 
 
 def export_events(spark: SparkSession, root: str) -> DataFrame:
-    return export_rows(spread_rows(read_table(spark, root, "raw_events")), read_table(spark, root, "keyword_rules"))
+    return export_rows(read_table(spark, root, "raw_events"), read_table(spark, root, "keyword_rules"))
 
 
 def write_exports(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Writes one folder per run of the export, and a labelling export with a blank label."""
-    events = spread_rows(read_table(spark, root, "raw_events"))
+    events = read_table(spark, root, "raw_events")
     rows = export_rows(events, read_table(spark, root, "keyword_rules"))
     by_run = sinks.write_partitioned(rows, f"{out.rstrip('/')}/events_export", "run_id")
     labelling = (enrich.weak_label(events.filter(~is_blank("title")), read_table(spark, root, "keyword_rules"))

@@ -50,7 +50,7 @@ WHERE nullif(trim(uid), '') IS NULL
 
 
 def new_ledger(events: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The ledger plus one draft row per unpublished publish key.
+    """The ledger with all its columns and ``is_new``, plus one draft row per unpublished publish key.
 
     The first candidate by (scraped_at, row_id) represents a key; new post ids
     follow the largest existing id in key order.
@@ -64,12 +64,12 @@ def new_ledger(events: DataFrame, ledger: DataFrame) -> DataFrame:
     numbered = with_positions(fresh, [F.col("_key")], "_pos").crossJoin(F.broadcast(top))
     added = numbered.select((F.col("_max") + F.col("_pos")).alias("post_id"), F.col("_key").alias("uid"), "title",
                             F.lit("draft").alias("status"), F.lit(True).alias("is_new"))
-    existing = ledger.select("post_id", "uid", "title", "status", F.lit(False).alias("is_new"))
-    return existing.unionByName(added)
+    return ledger.withColumn("is_new", F.lit(False)).unionByName(added, allowMissingColumns=True)
 
 
 def publish_events(spark: SparkSession, root: str) -> DataFrame:
-    return new_ledger(read_table(spark, root, "raw_events"), read_table(spark, root, "publish_ledger"))
+    ledger = new_ledger(read_table(spark, root, "raw_events"), read_table(spark, root, "publish_ledger"))
+    return ledger.select("post_id", "uid", "title", "status", "is_new")
 
 
 def publish(spark: SparkSession, events: DataFrame, ledger_base: str, initial: DataFrame | None = None,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Columns each stored table must have; a run whose table lacks one is rejected.
@@ -58,19 +57,3 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
     if len(rows) > limit:
         raise ValueError(f"{what} holds more than {limit} rows; it is expected to be small")
     return rows
-
-
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before CPU-heavy per-row work.
-
-    Large inputs already arrive in many scan partitions and are returned as
-    they are.  A small input stored as one block is round-robin partitioned
-    and persisted: the persisted copy keeps filters on computed columns (such
-    as a score) from being pushed below the spread into the single scan task.
-    Its memory is bounded by the small input; lost blocks are recomputed from
-    the scan.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)

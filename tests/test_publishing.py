@@ -91,3 +91,16 @@ def test_rewriter_runs_once_per_key_and_failures_keep_text(spark, scratch_dir):
             assert r["description"] == expect
     cached = spark.read.parquet(f"{scratch_dir}/cache")
     assert cached.filter(F.col("cache_key").startswith("0")).count() == 0
+
+
+def test_every_new_key_gets_one_id_at_size(spark):
+    """Partitions are merged by adaptive execution here, which must not lose or repeat keys."""
+    n = 300_000
+    events = spark.range(n).select(F.concat(F.lit("uid-"), "id").alias("uid"), F.lit(None).cast("string").alias("event_id"),
+                                   F.lit("t").alias("title"), F.col("id").alias("row_id"), F.current_timestamp().alias("scraped_at"))
+    ledger = spark.createDataFrame([(7, "main", "uid-5", "t", "publish")], "post_id long, calendar string, uid string, title string, status string")
+    new = pb.new_ledger(events, ledger)
+    assert new.agg(F.count("*"), F.countDistinct("uid"), F.countDistinct("post_id"), F.count("calendar")).first() == (n, n, n, 1)
+    assert pb.new_ledger(events, new.drop("is_new")).filter("is_new").count() == 0
+    ids = pb.assign_dimension_ids(events.select(F.col("uid").alias("name")))
+    assert ids.agg(F.count("*"), F.countDistinct("id"), F.max("id")).first() == (n, n, n)
