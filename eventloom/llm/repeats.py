@@ -31,10 +31,10 @@ from pyspark.sql import functions as F
 
 from eventloom.llm import textbytes as tb
 
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 2 << 20
 # What a task gathers before it sorts it by bucket and sends it on.
-FLUSH_DIGITS = 1 << 19
-FLUSH_BYTES = 4 << 20
+FLUSH_DIGITS = 1 << 18
+FLUSH_BYTES = 2 << 20
 _NO_REPLY = np.iinfo(np.int64).min
 
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 SLICE_ROWS = 8192
 
 # Space and the control characters 9 to 13 separate words.
@@ -70,7 +70,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    up, down = _powers(max(21, len(data).bit_length()))
+    up, down = _powers(max(20, len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=sums[1:])
     return sums, down
