@@ -24,6 +24,7 @@ from eventloom.functions.text import (
     url_without_query,
 )
 from eventloom.functions.times import SITE_ZONE, local_epoch, ntz_epoch, parse_time, with_time
+from eventloom.sources.sinks import write_run_table
 from eventloom.sources.tables import read_table
 
 
@@ -212,6 +213,12 @@ def ingest_scraped_events(spark: SparkSession, root: str) -> DataFrame:
     return ingest(raw_events(spark, root))[0]
 
 
+def run_ingest(spark: SparkSession, root: str, out: str, run_id: str) -> tuple[str, str]:
+    """Writes one run's event table and the quarantined rows without a title; returns their folders."""
+    table, quarantine = ingest(raw_events(spark, root))
+    return (write_run_table(table, out, "events", run_id), write_run_table(quarantine, out, "quarantined_events", run_id))
+
+
 _EVENT_KEY_SQL = (f"coalesce({Q.blank_to_null('uid')}, "
                   f"CASE WHEN trim(url) <> '' AND {Q.url_without_query('url')} <> '' "
                   f"THEN {Q.url_without_query('url')} END, "

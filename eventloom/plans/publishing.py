@@ -21,6 +21,7 @@ from eventloom.operators import enrich
 from eventloom.operators.ordering import with_positions
 from eventloom.plans.curation import publish_key_col
 from eventloom.sources import ledger as store
+from eventloom.sources.sinks import write_run_table
 from eventloom.sources.tables import collect_bounded, read_table
 
 INT32_MAX = 2_147_483_647
@@ -351,18 +352,16 @@ def rewrite_candidates(events: DataFrame, cache: DataFrame) -> DataFrame:
 Rewriter = Callable[[pd.DataFrame], pd.Series]
 
 
-def run_rewriter(misses: DataFrame, rewriter: Rewriter | None) -> DataFrame:
+def run_rewriter(misses: DataFrame, rewriter: Rewriter) -> DataFrame:
     """Applies ``rewriter`` to Arrow batches of (cache_key, title, description, location).
 
-    Returns (cache_key, rewritten) with NULL where the rewriter failed.  The
-    default rewriter keeps each description unchanged.
+    Returns (cache_key, rewritten) with NULL where the rewriter failed.
     """
-    fn = rewriter if rewriter is not None else (lambda b: b["description"])
 
     def apply(batches):
         for b in batches:
             try:
-                text = fn(b)
+                text = rewriter(b)
             except Exception:  # a failed batch keeps its originals
                 text = pd.Series([None] * len(b), dtype="object")
             yield pd.DataFrame({"cache_key": b["cache_key"], "rewritten": text.values})
@@ -372,23 +371,30 @@ def run_rewriter(misses: DataFrame, rewriter: Rewriter | None) -> DataFrame:
 
 def rewrite_descriptions(spark: SparkSession, root: str, rewriter: Rewriter | None = None,
                          cache_out: str | None = None) -> DataFrame:
-    """Cached rewrites for hits; misses go to ``rewriter`` once per distinct key.
+    """Cached rewrites for hits; misses go to ``rewriter`` once per distinct key,
+    or keep their text where there is none.
 
-    With ``cache_out``, successful new rewrites are written there first and
-    read back, so the rewriter runs exactly once even if the plan is
-    evaluated again; failures are never cached.
+    ``cache_out`` holds the cache as numbered snapshots and starts from the stored
+    ``rewrite_cache``.  Successful new rewrites are written as its next snapshot and
+    read back, so the rewriter runs exactly once even if the plan is evaluated
+    again, and the next run finds them; failures are never cached.
     """
-    cand = rewrite_candidates(read_table(spark, root, "raw_events"), read_table(spark, root, "rewrite_cache"))
+    cache = store.read_current(spark, cache_out) if cache_out is not None else None
+    if cache is None:
+        cache = read_table(spark, root, "rewrite_cache")
+    cand = rewrite_candidates(read_table(spark, root, "raw_events"), cache)
+    if rewriter is None:
+        return cand.select("row_id", "cache_key", "hit", F.coalesce("_cached", "description").alias("description"))
     misses = (cand.filter(~F.col("hit")).groupBy("cache_key")
               .agg(F.min_by(F.struct("title", "description", "location"), F.col("row_id")).alias("m"))
               .select("cache_key", "m.*"))
     fresh = run_rewriter(misses, rewriter)
     if cache_out is not None:
-        (fresh.filter(F.col("rewritten").isNotNull())
-         .select("cache_key", F.col("rewritten").alias("description"), F.lit("rewriter").alias("writer"),
-                 F.current_timestamp().alias("created_at"))
-         .write.mode("overwrite").parquet(cache_out))
-        fresh = spark.read.parquet(cache_out).select("cache_key", F.col("description").alias("rewritten"))
+        new = fresh.filter(F.col("rewritten").isNotNull()).select(
+            "cache_key", F.col("rewritten").alias("description"), F.lit("rewriter").alias("writer"),
+            F.current_timestamp().cast(cache.schema["created_at"].dataType).alias("created_at"))
+        snapshot = store.write_next(cache.unionByName(new, allowMissingColumns=True), cache_out)
+        fresh = cache_hits(spark.read.parquet(snapshot)).select("cache_key", F.col("_cached").alias("rewritten"))
     out = cand.join(fresh, "cache_key", "left")
     text = F.when(F.col("hit"), F.col("_cached")).otherwise(F.coalesce("rewritten", "description"))
     return out.select("row_id", "cache_key", "hit", text.alias("description"))
@@ -421,6 +427,11 @@ def batch_rewrite_requests(spark: SparkSession, root: str) -> DataFrame:
                          req.alias("request"), "n_rows")
 
 
+def write_rewrite_requests(spark: SparkSession, root: str, out: str, run_id: str) -> str:
+    """Writes one run's request table for a batch rewriting service; returns its folder."""
+    return write_run_table(batch_rewrite_requests(spark, root), out, "rewrite_requests", run_id)
+
+
 def join_responses(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Successful, trimmed responses (custom_id, text) joined back to their requests."""
     ok = responses.select("custom_id", trim_ws("text").alias("rewritten")).filter(F.length("rewritten") > 0)

@@ -13,6 +13,7 @@ TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
     "label_rows": ("row_id", "_source_file", "event_id", "uid", "title", "description",
                    "location", "start", "url", "source", "label", "is_community_event",
                    "weak_label", "label_source"),
+    "label_files": ("file_id", "filename", "content"),
     "event_scores": ("row_id", "model_version", "event_id", "series_id", "source", "title",
                      "description", "label", "label_source", "split", "decision_score"),
     "publish_ledger": ("post_id", "calendar", "uid", "title", "status", "start_date",

@@ -89,8 +89,21 @@ def test_rewriter_runs_once_per_key_and_failures_keep_text(spark, scratch_dir):
         if not r["hit"]:
             expect = r["orig"] if r["cache_key"].startswith("0") else r["orig"].upper()
             assert r["description"] == expect
-    cached = spark.read.parquet(f"{scratch_dir}/cache")
-    assert cached.filter(F.col("cache_key").startswith("0")).count() == 0
+    stored = read_table(spark, root, "rewrite_cache")
+    cached = store.read_current(spark, f"{scratch_dir}/cache")
+    new = cached.filter("writer = 'rewriter'")
+    assert cached.count() - stored.count() == new.count() > 0
+    assert new.filter(F.col("cache_key").startswith("0")).count() == 0
+    again = pb.rewrite_descriptions(spark, root, shout, cache_out=f"{scratch_dir}/cache")
+    assert again.filter(~F.col("hit") & ~F.col("cache_key").startswith("0")).count() == 0
+
+
+def test_request_table_has_each_uncached_text_once(spark, scratch_dir):
+    root = table_dir("sf0.01")
+    written = spark.read.parquet(pb.write_rewrite_requests(spark, root, scratch_dir, "r1"))
+    misses = pb.rewrite_descriptions(spark, root).where("not hit")
+    assert written.count() == misses.select("cache_key").distinct().count() > 0
+    assert written.agg(F.sum("n_rows")).first()[0] == misses.count()
 
 
 def test_every_new_key_gets_one_id_at_size(spark):
