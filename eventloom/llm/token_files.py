@@ -27,17 +27,45 @@ from eventloom.llm.tokens import SLICE_BYTES, worker_encoder
 from eventloom.session import checkpoint_dir
 
 LONGEST_CODE = 18
+JOINED_TEXTS = 1 << 14
 NO_ID = -1 << 63
 
 
 def tokenizer_encoder(definition: str):
-    """Encodes texts with a tokenizer given as JSON; strings of special tokens are ordinary text."""
+    """Encodes texts with a byte-level tokenizer given as JSON; strings of special tokens are ordinary text.
+
+    The library takes one long text faster than many short ones, so texts that end
+    with a visible ASCII character are joined.  No match of the split pattern
+    reaches from one into the next if that begins with a space or line break, or
+    with such a character after a line break put between.  The sizes of the
+    tokens then say which ids belong to which text.
+    """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
+    vocabulary = tokenizer.get_vocab()
+    size = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+    size[list(vocabulary.values())] = [len(token) for token in vocabulary]  # a character for each byte
 
-    def encode(texts: list[bytes]) -> list[list[int]]:
+    def library(texts: list[bytes]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
 
+    def encode(texts: list[bytes]) -> list[list[int]]:
+        out: list[list[int]] = [[]] * len(texts)
+        joined, alone = [], []
+        for i, t in enumerate(texts):
+            fits = t and 32 < t[-1] < 127 and (t[0] in (10, 32) or 32 < t[0] < 127)
+            (joined if fits else alone).append(i)
+        for i, ids in zip(alone, library([texts[i] for i in alone]), strict=True):
+            out[i] = ids
+        for at in range(0, len(joined), JOINED_TEXTS):
+            some = joined[at:at + JOINED_TEXTS]
+            parts = [texts[i] if texts[i][0] in (10, 32) else b"\n" + texts[i] for i in some]
+            ids = library([b"".join(parts)])[0]
+            ends = np.searchsorted(np.cumsum(size[ids]), np.cumsum([len(x) for x in parts])) + 1
+            for i, part, own in zip(some, parts, tb.pieces(ids, np.diff(ends, prepend=0)), strict=True):
+                out[i] = own[len(part) > len(texts[i]):]
+        return out
+
     return encode
 
 
