@@ -3,24 +3,24 @@
 Decision policies come from each model version's policy rows (a table with
 one row per version, broadcast).  Threshold metrics are computed from counts
 per distinct score and running sums over them (``cumulative.running_sums``),
-never by rescanning the rows once per threshold; scores and margins are
-compared as exact integer millionths.  Top-n lists are windows partitioned by
+never by rescanning the rows once per threshold; scores that differ at all are
+different thresholds, and distances to a margin are exact decimals.  Top-n lists are windows partitioned by
 version and kind with a row limit, which Spark plans as group-limited windows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions import sqltext as Q
 from eventloom.functions.text import is_blank
-from eventloom.operators.cumulative import micro, running_sums
+from eventloom.operators.cumulative import exact, running_sums
 from eventloom.operators.ordering import with_positions
 from eventloom.operators.scoring import confidence_col, policy_table
 from eventloom.sources.tables import read_table
 
-BUCKET = 100_000  # running-sum buckets of 0.1 in score units
+BUCKET = 0.001  # width of the running-sum buckets in score units
 STOP_WORDS = ("the", "and", "for", "with", "from", "your", "this", "that", "you", "our", "are", "at", "in",
               "on", "to", "of", "a")
 
@@ -205,10 +205,9 @@ UNION ALL SELECT model_version, 'weighted', coalesce((p0 * s0 + p1 * s1) / nulli
 # --------------------------------------------------------------------------
 
 def score_counts(ev: DataFrame) -> DataFrame:
-    """Per (version, exact score in millionths): positives, negatives and confident rows."""
-    return (ev.withColumn("s", micro("decision_score"))
-            .withColumn("_hc", confidence_col("decision_score") >= F.col("min_confidence"))
-            .groupBy("model_version", "s")
+    """Per (version, distinct score): positives, negatives and confident rows."""
+    return (ev.withColumn("_hc", confidence_col("decision_score") >= F.col("min_confidence"))
+            .groupBy("model_version", F.col("decision_score").alias("score"))
             .agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"),
                  F.count_if("_hc").alias("hc")))
 
@@ -216,39 +215,38 @@ def score_counts(ev: DataFrame) -> DataFrame:
 def sweep(ev: DataFrame) -> DataFrame:
     """Class counts and review counts at every candidate threshold (distinct scores and 0).
 
-    Probe rows at t (before equal scores), t + margin (before) and t - margin
-    (after) join the per-score rows in one running sum, which yields the
-    positives and negatives below t and the confident rows strictly inside
-    (t - margin, t + margin).
+    Probe rows at t + margin (before equal scores) and t - margin (after them)
+    join the per-score rows in one running sum, which yields the positives and
+    negatives below t and the confident rows strictly inside (t - margin, t + margin).
     """
-    per = score_counts(ev)
     totals = (ev.withColumn("_hc", confidence_col("decision_score") >= F.col("min_confidence"))
               .groupBy("model_version")
               .agg(F.count_if(F.col("label") == 1).alias("n_pos"), F.count_if(F.col("label") == 0).alias("n_neg"),
                    F.count(F.lit(1)).alias("n"), F.count_if(~F.col("_hc")).alias("L"),
-                   F.first(micro("margin")).alias("m")))
-    thresholds = (per.select("model_version", F.col("s").alias("t"))
-                  .unionByName(totals.select("model_version", F.lit(0).cast("long").alias("t"))).distinct()
-                  .join(totals.select("model_version", "m"), "model_version"))
-    zero = F.lit(0).cast("long")
-    data = per.select("model_version", F.col("s").alias("key"), F.lit(1).alias("tie"), "pos", "neg", "hc",
-                      F.lit(None).cast("long").alias("t"), F.lit(None).cast("string").alias("kind"))
-
-    def probe(key, tie, kind):
-        return thresholds.select("model_version", key.alias("key"), F.lit(tie).alias("tie"), zero.alias("pos"),
-                                 zero.alias("neg"), zero.alias("hc"), "t", F.lit(kind).alias("kind"))
-
-    rows = (data.unionByName(probe(F.col("t"), 0, "at"))
-            .unionByName(probe(F.col("t") + F.col("m"), 0, "hi"))
-            .unionByName(probe(F.col("t") - F.col("m"), 2, "lo")))
-    cum = running_sums(rows, ["model_version"], "key", "tie", ["pos", "neg", "hc"], BUCKET)
-    at = cum.filter(F.col("kind").isNotNull()).groupBy("model_version", "t").agg(
-        F.max(F.when(F.col("kind") == "at", F.col("cum_pos"))).alias("pos_lt"),
-        F.max(F.when(F.col("kind") == "at", F.col("cum_neg"))).alias("neg_lt"),
-        F.max(F.when(F.col("kind") == "hi", F.col("cum_hc"))).alias("hc_hi"),
-        F.max(F.when(F.col("kind") == "lo", F.col("cum_hc"))).alias("hc_lo"))
-    return (at.join(totals, "model_version")
-            .select("model_version", (F.col("t") / F.lit(1_000_000.0)).alias("threshold"),
+                   F.first(exact("margin")).alias("m")))
+    none = F.lit(0).cast("long")
+    at_zero = totals.select("model_version", F.lit(0.0).alias("score"), none.alias("pos"), none.alias("neg"), none.alias("hc"))
+    per = (score_counts(ev).unionByName(at_zero).groupBy("model_version", "score")
+           .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.sum("hc").alias("hc"))
+           .join(F.broadcast(totals.select("model_version", "m")), "model_version"))
+    key = exact("score")
+
+    def place(at: Column, tie: int, kind: str, counts: bool = False) -> Column:
+        return F.struct(at.cast("decimal(38,18)").alias("key"), F.lit(tie).alias("tie"), F.lit(kind).alias("kind"),
+                        *[(F.col(c) if counts else none).alias(c) for c in ("pos", "neg", "hc")])
+
+    rows = per.select("model_version", "score", F.inline(F.array(
+        place(key, 1, "at", counts=True), place(key + F.col("m"), 0, "hi"), place(key - F.col("m"), 2, "lo"))))
+    cum = running_sums(rows, ["model_version"], ["key", "tie", "score"], ["pos", "neg", "hc"], BUCKET)
+
+    def found(kind: str, value: Column) -> Column:
+        return F.max(F.when(F.col("kind") == kind, value))
+
+    at = cum.groupBy("model_version", "score").agg(
+        found("at", F.col("cum_pos") - F.col("pos")).alias("pos_lt"), found("at", F.col("cum_neg") - F.col("neg")).alias("neg_lt"),
+        found("hi", F.col("cum_hc")).alias("hc_hi"), found("lo", F.col("cum_hc")).alias("hc_lo"))
+    return (at.join(F.broadcast(totals), "model_version")
+            .select("model_version", F.col("score").alias("threshold"),
                     (F.col("n_pos") - F.col("pos_lt")).alias("tp"), (F.col("n_neg") - F.col("neg_lt")).alias("fp"),
                     F.col("pos_lt").alias("fn"), F.col("neg_lt").alias("tn"), "n",
                     (F.col("L") + F.col("hc_hi") - F.col("hc_lo")).alias("review_n")))
@@ -330,37 +328,42 @@ FROM b WHERE rn = 1
 
 
 def score_points(ev: DataFrame) -> DataFrame:
-    """Per version and distinct score t: tp and fp at 'score >= t', with P and N."""
+    """Per version and distinct score t: tp and fp at 'score >= t', with P and N.
+
+    ``tp_above`` and ``fp_above`` are those of the next higher threshold, zero above all scores.
+    """
     per = score_counts(ev)
-    cum = running_sums(per.withColumn("tie", F.lit(1)), ["model_version"], "s", "tie", ["pos", "neg"], BUCKET)
+    cum = running_sums(per, ["model_version"], ["score"], ["pos", "neg"], BUCKET)
     totals = per.groupBy("model_version").agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
-    return (cum.join(totals, "model_version")
-            .select("model_version", (F.col("s") / F.lit(1_000_000.0)).alias("threshold"),
-                    (F.col("n_pos") - F.col("cum_pos") + F.col("pos")).alias("tp"),
-                    (F.col("n_neg") - F.col("cum_neg") + F.col("neg")).alias("fp"), "n_pos", "n_neg"))
+    tp_above, fp_above = F.col("n_pos") - F.col("cum_pos"), F.col("n_neg") - F.col("cum_neg")
+    return (cum.join(F.broadcast(totals), "model_version")
+            .select("model_version", F.col("score").alias("threshold"), tp_above.alias("tp_above"), fp_above.alias("fp_above"),
+                    (tp_above + F.col("pos")).alias("tp"), (fp_above + F.col("neg")).alias("fp"), "n_pos", "n_neg"))
 
 
-def _trapezoid(points: DataFrame, x: str, y: str, order: list) -> DataFrame:
-    """Adds ``area``: trapezoid sum over one version's points in ``order``.
+def _curve(points: DataFrame, x: tuple[str, Column, Column], y: tuple[str, Column, Column], start: tuple[float, float],
+           area: str) -> DataFrame:
+    """The curve of each version with its start and the area below it.
 
-    The window spans one version's curve points, one per distinct score.
+    ``x`` and ``y`` are a name, the value at a threshold and the value at the next
+    higher one.  As every row knows both ends of its segment, the area is a plain
+    sum for each version.
     """
-    w = Window.partitionBy("model_version").orderBy(*order)
-    seg = (F.col(x) - F.lag(x).over(w)) * (F.col(y) + F.lag(y).over(w)) / 2
-    with_seg = points.withColumn("_seg", F.coalesce(seg, F.lit(0.0)))
-    return with_seg.withColumn("area", F.sum("_seg").over(Window.partitionBy("model_version"))).drop("_seg")
+    segments = points.select("model_version", "threshold", x[1].alias(x[0]), y[1].alias(y[0]),
+                             ((x[1] - x[2]) * (y[1] + y[2]) / 2).alias("_segment"))
+    areas = segments.groupBy("model_version").agg(F.sum("_segment").alias(area))
+    ends = areas.select("model_version", F.lit(None).cast("double").alias("threshold"), F.lit(start[0]).alias(x[0]),
+                        F.lit(start[1]).alias(y[0]))
+    return segments.drop("_segment").unionByName(ends).join(F.broadcast(areas), "model_version")
 
 
 def precision_recall_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall at every distinct score, from (recall 0, precision 1) on, and the area below."""
     pts = score_points(evaluated(scores_with_policy(spark, root)))
-    curve = pts.select("model_version", "threshold", _div(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
-                       _div(F.col("tp"), F.col("n_pos")).alias("recall"))
-    ends = pts.select("model_version").distinct().select(
-        "model_version", F.lit(None).cast("double").alias("threshold"), F.lit(1.0).alias("precision"),
-        F.lit(0.0).alias("recall"))
-    allp = curve.unionByName(ends)
-    out = _trapezoid(allp, "recall", "precision", [F.col("recall"), F.col("precision").desc(),
-                                                   F.col("threshold").desc_nulls_first()])
+    tp, fp, tp_above, fp_above, positives = (F.col(c) for c in ("tp", "fp", "tp_above", "fp_above", "n_pos"))
+    before = F.when(tp_above + fp_above == 0, F.lit(1.0)).otherwise(_div(tp_above, tp_above + fp_above))
+    out = _curve(pts, ("recall", _div(tp, positives), _div(tp_above, positives)),
+                 ("precision", _div(tp, tp + fp), before), (0.0, 1.0), "area")
     return out.select("model_version", "threshold", "precision", "recall", "area")
 
 
@@ -383,14 +386,11 @@ SELECT model_version, threshold, precision, recall, sum(s) OVER (PARTITION BY mo
 
 
 def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """False and true positive rates at every distinct score, from (0, 0) on, and the area below."""
     pts = score_points(evaluated(scores_with_policy(spark, root)))
-    curve = pts.select("model_version", "threshold", _div(F.col("fp"), F.col("n_neg")).alias("fpr"),
-                       _div(F.col("tp"), F.col("n_pos")).alias("tpr"))
-    start = pts.select("model_version").distinct().select(
-        "model_version", F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-    out = _trapezoid(curve.unionByName(start), "fpr", "tpr",
-                     [F.col("fpr"), F.col("tpr"), F.col("threshold").desc_nulls_first()])
-    return out.select("model_version", "threshold", "fpr", "tpr", F.col("area").alias("auc"))
+    out = _curve(pts, ("fpr", _div(F.col("fp"), F.col("n_neg")), _div(F.col("fp_above"), F.col("n_neg"))),
+                 ("tpr", _div(F.col("tp"), F.col("n_pos")), _div(F.col("tp_above"), F.col("n_pos"))), (0.0, 0.0), "auc")
+    return out.select("model_version", "threshold", "fpr", "tpr", "auc")
 
 
 ROC_CURVE_SQL = _POLICY_CTE + """

@@ -62,3 +62,11 @@ def test_sweep_review_counts_equal_brute_force_with_ties(spark):
         tp = sum(1 for s, lab in zip(scores, labels) if s >= t and lab == 1)
         assert got[round(t, 6)]["review_n"] == review
         assert got[round(t, 6)]["tp"] == tp
+
+
+def test_scores_that_differ_in_the_ninth_decimal_are_different_thresholds(spark):
+    scores = [0.500000001, 0.500000002, 0.5, -0.25]
+    got = {r["threshold"]: (r["tp"], r["fp"]) for r in ev.sweep(_scored(spark, [1, 0, 1, 0], scores)).collect()}
+    assert got == {0.500000002: (0, 1), 0.500000001: (1, 1), 0.5: (2, 1), 0.0: (2, 1), -0.25: (2, 2)}
+    points = {r["threshold"]: (r["tp_above"], r["fp_above"]) for r in ev.score_points(_scored(spark, [1, 0, 1, 0], scores)).collect()}
+    assert points == {0.500000002: (0, 0), 0.500000001: (0, 1), 0.5: (1, 1), -0.25: (2, 1)}
