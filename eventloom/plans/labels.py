@@ -339,6 +339,15 @@ def consolidation_report(consolidated: DataFrame) -> DataFrame:
             .withColumn("readiness", readiness_col()))
 
 
+def write_consolidated(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Writes the consolidated table and, from what was written, its readiness report."""
+    base = out.rstrip("/")
+    paths = {"consolidated": f"{base}/consolidated", "readiness": f"{base}/readiness"}
+    consolidate_training_data(spark, root).write.mode("overwrite").parquet(paths["consolidated"])
+    consolidation_report(spark.read.parquet(paths["consolidated"])).write.mode("overwrite").parquet(paths["readiness"])
+    return paths
+
+
 CONSOLIDATE_TRAINING_DATA_SQL = f"""
 SELECT lower(coalesce(trim(title), '')) AS title_key, coalesce(trim(start), '') AS start_key,
        lower(coalesce(trim(location), '')) AS location_key,

@@ -70,3 +70,17 @@ def test_scores_that_differ_in_the_ninth_decimal_are_different_thresholds(spark)
     assert got == {0.500000002: (0, 1), 0.500000001: (1, 1), 0.5: (2, 1), 0.0: (2, 1), -0.25: (2, 2)}
     points = {r["threshold"]: (r["tp_above"], r["fp_above"]) for r in ev.score_points(_scored(spark, [1, 0, 1, 0], scores)).collect()}
     assert points == {0.500000002: (0, 0), 0.500000001: (0, 1), 0.5: (1, 1), -0.25: (2, 1)}
+
+
+def test_report_shows_the_sweep_at_the_chosen_threshold(spark):
+    root = table_dir("sf0.01")
+    report = {r["model_version"]: r for r in ev.evaluate_model(spark, root).collect()}
+    chosen = {r["model_version"]: r for r in ev.select_threshold(spark, root).collect()}
+    rows = {(r["model_version"], r["threshold"]): r for r in ev.threshold_sweep(spark, root).collect()}
+    assert report.keys() == chosen.keys() and report
+    for version, r in report.items():
+        at, zero = rows[version, chosen[version]["threshold"]], rows[version, 0.0]
+        assert (r["threshold"], r["mode"]) == (chosen[version]["threshold"], chosen[version]["mode"])
+        assert (r["accuracy"], r["precision"], r["recall"], r["review_rate"]) == (
+            at["accuracy"], at["precision_1"], at["recall_1"], at["review_rate"])
+        assert (r["accuracy_0"], r["precision_0"], r["recall_0"]) == (zero["accuracy"], zero["precision_1"], zero["recall_1"])

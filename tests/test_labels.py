@@ -77,3 +77,13 @@ def test_profile_dataset_matches_duckdb(spark):
     n_distinct = len(set(rows))
     for i, c in enumerate(cols):
         assert got[c] == (sum(1 for r in rows if r[i] is None), len(rows) - n_distinct)
+
+
+def test_consolidated_table_is_written_with_its_report_and_replaced_on_a_rerun(spark, scratch_dir):
+    root = table_dir("odd")
+    for _ in range(2):
+        paths = lb.write_consolidated(spark, root, scratch_dir)
+    stored = spark.read.parquet(paths["consolidated"])
+    assert_same_rows(stored, lb.CONSOLIDATE_TRAINING_DATA_SQL, root)
+    report = spark.read.parquet(paths["readiness"]).collect()
+    assert [(r["rows"], r["labelled"]) for r in report] == [(stored.count(), stored.where("label is not null").count())]
