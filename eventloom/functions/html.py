@@ -81,6 +81,13 @@ class _FirstText(HTMLParser):
         if tag not in VOID:
             self.stack.append((tag, attrs))
 
+    def parse_marked_section(self, i, report=1):
+        """A section with an unknown keyword is a comment up to the next ``>``, as in browsers."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def handle_endtag(self, tag):
         names = [t for t, _ in self.stack]
         if tag not in names:
@@ -102,9 +109,6 @@ def first_texts(html: str, selectors: dict[str, str | None]) -> dict[str, str |
     """For each field, the text of the first element matching its selector (None when nothing matches)."""
     fields = {k: parse_selector(v) for k, v in selectors.items() if v}
     p = _FirstText(fields)
-    try:
-        p.feed(html or "")
-        p.close()
-    except Exception:
-        pass
+    p.feed(html or "")
+    p.close()
     return {k: (" ".join(p.text[k]) if k in p.text else None) for k in selectors}

@@ -24,7 +24,7 @@ def stream_path(path: str) -> str:
     return name[:-1] + "[" + name[-1] + "]" if name.endswith(".parquet") else path
 
 
-def file_stream(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema, max_files: int = 1000) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(stream_path(path))
 
 

@@ -21,3 +21,9 @@ def test_descendant_and_compound_selectors():
     page = "<div class='a'><span class='x'>in</span></div><span class='x'>out</span><a class='y' href='z.ics'>L</a>"
     assert first_texts(page, {"f": "div .x"})["f"] == "in"
     assert first_texts(page, {"f": "a.y[href*='.ic']"})["f"] == "L"
+
+
+def test_text_after_a_broken_declaration_is_kept():
+    # deliberately broken markup, made up for the test
+    for junk in ("<![if-not x]>", "<![oops[ y ]]>", "<![ 9]>", "<!>", "</>", "<!-- --!>"):
+        assert first_texts(f"<h1>One</h1>{junk}<h2>Two</h2>", {"a": "h1", "b": "h2"}) == {"a": "One", "b": "Two"}, junk
