@@ -5,15 +5,18 @@
    16-bit register: the number of leading zeros and ten bits of mantissa.  Empty
    buckets borrow from others in a fixed order.
 2. Documents with equal sets become one.
-3. Bands of five registers are compared.  All documents of a band are linked
-   to its smallest, and a link stays if the Jaccard similarity estimated from all
-   registers, corrected for registers that agree by chance, is at least a half.
-   Linked documents form clusters.
+3. Bands of five registers are compared.  Every row of a band carries two bits of
+   all registers, so similarities are estimated where documents meet: each is
+   compared with all that aren't connected with it yet, and linked unless the
+   estimate is clearly below the threshold.  Where too many unlike documents meet, as in texts made of the same
+   frequent lines, further registers split the band first.  Linked documents form
+   clusters.
 4. Inside each cluster, links are confirmed on the full sets.  Large clusters are
    dealt over tasks as pairs of blocks, so no task holds more than two blocks.
 
-Two documents at the threshold of 80 % share no band with a probability of about
-2e-9, at 85 % of 1e-13; that is the only way in which a link can be missed.
+Links can be missed in two ways.  Two documents at the threshold of 80 % share no
+band with a probability of about 2e-9, at 85 % of 1e-13; and an estimate is five
+standard deviations too low.
 """
 
 from __future__ import annotations
@@ -33,11 +36,21 @@ REGISTERS = 256
 BAND_ROWS = 5
 BANDS = REGISTERS // BAND_ROWS
 MANTISSA_BITS = 10
-# Two registers of unlike sets agree on the leading zeros about once in three times.
-CHANCE = 1 / 3 / (1 << MANTISSA_BITS)
-LEAST_ESTIMATE = 0.5
+# Two bits of each register, 32 registers a word.
+MARK_WORDS = REGISTERS // 32
+CHANCE = 1 / 4
+# Five standard deviations of an estimate at 80 %, and what texts of few shingles add.
+ESTIMATE_ERROR = 0.18
+FEW_SHINGLES = 20
+FEW_ERROR = 0.17
+# Documents this much alike are close to the same others.
+SAME_ESTIMATE = 0.99
+# A band that needs more comparisons is split, so many times by so many registers.
+COMPARISONS = 1 << 20
+SPLITS = 25
+SPLIT_ROWS = 10
 BLOCK_SHINGLES = 2 << 20
-BUCKET_DOCUMENTS = 20_000
+BUCKET_DOCUMENTS = 8_000
 
 _HASH_BITS = 50
 _VALUE_BITS = _HASH_BITS - 8
@@ -63,11 +76,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, doc_id:
     # A set this small has no different set close enough to it.
     comparable = sets.where(F.col("n_shingles") * (100 - percent) >= percent)
     buckets = 1 + comparable.count() // BUCKET_DOCUMENTS
-    meetings = (comparable.select("doc_id", "registers")
-                .mapInArrow(lambda b: _bands(b, buckets), "bucket long, keys binary, docs binary, known boolean")
-                .groupBy("bucket").applyInArrow(_stars, "a long, b long").distinct())
-    first, second = (comparable.select(F.col("doc_id").alias(x), F.col("registers").alias(f"registers_{x}")) for x in "ab")
-    clusters = components(meetings.join(first, "a").join(second, "b").mapInArrow(_likely, "a long, b long"))
+    clusters = components(comparable.select("doc_id", "n_shingles", "registers")
+                          .mapInArrow(lambda b: _bands(b, buckets), "bucket long, keys binary, docs binary, marks binary, known boolean")
+                          .groupBy("bucket").applyInArrow(lambda t: _meetings(t, percent / 100 - ESTIMATE_ERROR), "a long, b long"))
 
     links = _confirmed(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")),
                        clusters.join(comparable.select(F.col("doc_id").alias("node"), "n_shingles"), "node"), width, percent)
@@ -139,15 +150,28 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
 
 
-def _star(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorts by key and returns the order with the smallest document of each key beside every row."""
-    order = np.lexsort((docs, keys))
-    edges = tb.stretches(keys[order])
-    return order, np.repeat(docs[order][edges[:-1]], np.diff(edges))
+def _marks(registers: np.ndarray, few: np.ndarray) -> np.ndarray:
+    """The lowest two bits of all registers but the last, which tells whether the text has few shingles."""
+    registers = np.column_stack([registers[:, :-1], few])
+    low = (registers & 3).astype(np.uint64).reshape(-1, MARK_WORDS, 32)
+    return np.bitwise_or.reduce(low << np.arange(0, 64, 2, dtype=np.uint64), axis=2)
+
+
+def _alike(marks: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Estimated Jaccard similarity, corrected for marks that agree by chance."""
+    differ = marks ^ others
+    differ = (differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)
+    agree = 1 - np.bitwise_count(differ).sum(axis=1, dtype=np.int64) / REGISTERS
+    return (agree - CHANCE) / (1 - CHANCE)
+
+
+def _close(marks: np.ndarray, others: np.ndarray, least: float) -> np.ndarray:
+    few = (marks | others)[..., -1] >> np.uint64(62)
+    return _alike(marks, others) >= least - FEW_ERROR * few
 
 
 def _bands(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Band keys by bucket.  Documents that meet in this batch are linked here, and only the smallest goes on."""
+    """Band keys by bucket.  Of documents that are nearly the same in this batch, only the smallest goes on."""
     for batch in batches:
         registers = _matrix(batch["registers"])
         if not len(registers):
@@ -155,39 +179,77 @@ def _bands(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
         keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[None, :], len(registers), axis=0)
         for k in range(BAND_ROWS):
             keys = tb.mix(keys * np.uint64(0x9E3779B97F4A7C15) + registers[:, k:BANDS * BAND_ROWS:BAND_ROWS])
-        keys, docs = keys.reshape(-1), np.repeat(batch["doc_id"].to_numpy(), BANDS)
-        order, smallest = _star(keys, docs)
-        keys, docs = keys[order], docs[order]
-        met = docs != smallest
+        marks = _marks(registers, batch["n_shingles"].to_numpy() < FEW_SHINGLES)
+        ids = batch["doc_id"].to_numpy()
+        keys, rows = keys.reshape(-1), np.repeat(np.arange(len(ids)), BANDS)
+        order = np.lexsort((ids[rows], keys))
+        keys, rows = keys[order], rows[order]
+        edges = tb.stretches(keys)
+        smallest = np.repeat(rows[edges[:-1]], np.diff(edges))
+        met = np.flatnonzero(rows != smallest)
+        met = met[_alike(marks[rows[met]], marks[smallest[met]]) >= SAME_ESTIMATE]
         out = []
-        if met.any():
-            pairs = np.unique(np.stack([docs[met], smallest[met]]), axis=1)
-            out.append((int(docs[0]) % buckets, tb.pack(pairs[0]), tb.pack(pairs[1]), True))
-        keys, docs = keys[~met], docs[~met]
+        if len(met):
+            pairs = np.unique(np.stack([ids[rows[met]], ids[smallest[met]]]), axis=1)
+            out.append((int(pairs[0, 0]) % buckets, tb.pack(pairs[0]), tb.pack(pairs[1]), b"", True))
+        keys, rows = np.delete(keys, met), np.delete(rows, met)
         places = tb.bucket_of(keys, buckets)
         cuts = tb.stretches(places)
-        out += [(int(places[a]), tb.pack(keys[a:b]), tb.pack(docs[a:b]), False) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        yield tb.bucket_rows(out, ["bucket", "keys", "docs", "known"])
+        out += [(int(places[a]), tb.pack(keys[a:b]), tb.pack(ids[rows[a:b]]), marks[rows[a:b]].tobytes(), False)
+                for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        yield tb.bucket_rows(out, ["bucket", "keys", "docs", "marks", "known"])
 
 
-def _stars(group: pa.Table) -> pa.Table:
-    """Links every document of a band to the smallest."""
+def _meetings(group: pa.Table, least: float) -> pa.Table:
+    """Links that connect the similar documents of each band."""
     known = group.filter(group["known"])
     asked = group.filter(pc.invert(group["known"]))
     keys, docs = tb.unpack_all(asked["keys"], np.uint64), tb.unpack_all(asked["docs"], np.int64)
-    order, smallest = _star(keys, docs)
-    docs = docs[order]
-    met = docs != smallest
-    pairs = np.unique(np.stack([np.concatenate([docs[met], tb.unpack_all(known["keys"], np.int64)]),
-                                np.concatenate([smallest[met], tb.unpack_all(known["docs"], np.int64)])]), axis=1)
+    marks = np.frombuffer(b"".join(asked["marks"].to_pylist()), np.uint64).reshape(-1, MARK_WORDS)
+    order = np.lexsort((docs, keys))
+    sizes = np.diff(tb.stretches(keys[order]))
+    order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    keys, docs, marks = keys[order], docs[order], marks[order]
+    starts = np.cumsum(sizes) - sizes
+    smallest = np.repeat(starts, sizes)
+    close = _close(marks, marks[smallest], least)
+    links = [np.stack([tb.unpack_all(known["keys"], np.int64), tb.unpack_all(known["docs"], np.int64)]),
+             np.stack([docs[close], docs[smallest[close]]])]
+    mixed = np.unique(smallest[~close])
+    for first, size in zip(mixed, sizes[np.searchsorted(starts, mixed)], strict=True):
+        found = _similar(marks[first:first + size], least, np.random.default_rng(int(keys[first])))
+        links.append(docs[first + found])
+    pairs = np.unique(np.concatenate(links, axis=1), axis=1)
+    pairs = pairs[:, pairs[0] != pairs[1]]
     return pa.table({"a": pairs[0], "b": pairs[1]})
 
 
-def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        agree = (_matrix(batch["registers_a"]) == _matrix(batch["registers_b"])).mean(axis=1)
-        likely = (agree - CHANCE) / (1 - CHANCE) >= LEAST_ESTIMATE
-        yield batch.select(["a", "b"]).filter(pa.array(likely))
+def _similar(marks: np.ndarray, least: float, rng: np.random.Generator) -> np.ndarray:
+    """Pairs of rows, in two lines, that connect what similar marks connect."""
+    links = [np.zeros((2, 0), np.int64)]
+    apart = np.count_nonzero(~_close(marks, marks[0], least))
+    if len(marks) * apart > COMPARISONS:
+        for _ in range(SPLITS):
+            chosen = rng.choice(REGISTERS, SPLIT_ROWS, replace=False).astype(np.uint64)
+            parts = np.zeros(len(marks), np.uint64)
+            for k in chosen:
+                parts = parts << np.uint64(2) | marks[:, k // np.uint64(32)] >> k % np.uint64(32) * np.uint64(2) & np.uint64(3)
+            order = np.argsort(parts, kind="stable")
+            edges = tb.stretches(parts[order])
+            for k in np.flatnonzero(np.diff(edges) > 1):
+                rows = order[edges[k]:edges[k + 1]]
+                links.append(rows[_similar(marks[rows], least, rng)])
+        return np.unique(np.concatenate(links, axis=1), axis=1)
+    rest = np.arange(len(marks))
+    while len(rest) > 1:
+        root, waiting, rest = rest[0], [rest[0]], rest[1:]
+        while waiting and len(rest):
+            close = _close(marks[rest], marks[waiting.pop()], least)
+            if close.any():
+                found, rest = rest[close], rest[~close]
+                links.append(np.stack([found, np.full(len(found), root)]))
+                waiting += found.tolist()
+    return np.concatenate(links, axis=1)
 
 
 def _confirmed(docs: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from eventloom.llm.components import components
-from eventloom.llm.near_duplicates import near_duplicates
+from eventloom.llm.near_duplicates import REGISTERS, _marks, _similar, near_duplicates
 
 
 def groups(nodes, linked):
@@ -61,6 +63,29 @@ def test_groups_equal_those_of_all_pairs(spark):
         assert got == {d: (len(sets[d]), root[d], root[d] == d) for d in sets}
 
 
+def test_copies_among_many_texts_of_the_same_lines(spark):
+    rng = random.Random(5)
+    lines = [" ".join(f"w{i}x{k}" for k in range(2)) for i in range(200)]
+    # Most bands hold unlike texts with smaller ids than those of the copies.
+    texts = [rng.sample(range(200), 100) for _ in range(20_000)]
+    for _ in range(100):
+        base = rng.sample(range(200), 110)
+        texts += [base[:100], base[10:]]
+    df = spark.createDataFrame([(i, "\n".join(lines[k] for k in t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(df.repartition(4), width=1).where("doc_id >= 20000").collect()}
+    assert got == {i: i - i % 2 for i in range(20_000, 20_200)}
+
+
+def test_large_bands_are_split():
+    rng = np.random.default_rng(4)
+    registers = rng.integers(0, 1 << 16, (6000, REGISTERS), np.uint16)
+    registers[:, :60] = registers[0, :60]
+    registers[3000:3200, 90:] = registers[5000:5200, 90:]
+    links = _similar(_marks(registers, np.zeros(6000, bool)), 0.62, np.random.default_rng(1))
+    assert {tuple(sorted(x)) for x in links.T.tolist()} >= {(i, i + 2000) for i in range(3000, 3200)}
+    assert links.shape[1] < 300
+
+
 def test_empty_table_and_rows_without_id(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     df = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string")
