@@ -24,10 +24,16 @@ LOOSE_MARK = r"[#*$%&<>!?](?<=[#*$%&<>]|[!?]{2})(?=\s|$)"
 CHARACTERS_PER_MARK = 30
 # Menus, breadcrumbs and link lists: separators between entries, or a line that is one entry.
 SEPARATORS = "[|›»→].*[|›»→]"
+# Guillemets also quote.  They separate where none answers them, they touch words on both sides or on neither, and little stands between.
+QUOTED = "«[^«»]*»|»[^«»]*«|‹[^‹›]*›|›[^‹›]*‹"
+_BETWEEN = r"(?:[|→]|(?<!\S)[›»](?!\S)|(?<=[\p{L}\p{N}])[›»](?=[\p{L}\p{N}]))"
+ENTRIES = rf"[|→].*[|→]|{_BETWEEN}[^.!?]{{0,60}}{_BETWEEN}"
 MENU_ENTRIES = ("home", "menu", "search", "log in", "login", "sign in", "sign up", "next", "previous", "read more",
                 "back to top", "skip to content", "share", "contact", "contact us")
 BOILERPLATE = ("all rights reserved", "terms of use", "terms of service", "privacy policy", "accept cookies", "uses cookies",
                "enable javascript", "lorem ipsum", "subscribe to our newsletter", "licensed under")
+# A longer line may be prose that mentions such a phrase.
+SHORT_LINE = 200
 
 
 def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -35,7 +41,8 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A line fails when three words or more lack a closing mark or every sixth
     word or so ends in loose symbols (punctuation), when it is a menu or link
-    list (navigation), or when it holds a legal or site phrase (boilerplate).
+    list (navigation), or when it is short and holds a legal or site phrase or
+    half of it are sentences with such phrases (boilerplate).
 
     Returns the whole input row in the struct ``document``, ``cleaned`` (the
     remaining lines), ``n_words``, ``word_chars``, ``n_symbols``,
@@ -68,8 +75,12 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
 def _fails(line: Column) -> Column:
     open_end = ~F.right(F.rtrim(line), F.lit(4)).rlike(LINE_END) & line.rlike(THREE_WORDS)
     loose = F.regexp_count(line, F.lit(LOOSE_MARK)) * CHARACTERS_PER_MARK
-    known = lambda low: F.trim(low).isin(*MENU_ENTRIES) | reduce(or_, [F.contains(low, F.lit(x)) for x in BOILERPLATE])
-    return open_end | ((loose > 0) & (loose >= F.length(line))) | line.rlike(SEPARATORS) | bind(F.lower(line), known)
+    phrase = lambda low: reduce(or_, [F.contains(low, F.lit(x)) for x in BOILERPLATE])
+    legal = lambda low: F.length(F.array_join(F.filter(F.split(low, r"(?<=[.!?])\s+"), phrase), " "))
+    known = lambda low: F.trim(low).isin(*MENU_ENTRIES) | (
+        phrase(low) & ((F.length(low) <= SHORT_LINE) | (2 * legal(low) >= F.length(low))))
+    menu = line.rlike(SEPARATORS) & F.regexp_replace(line, QUOTED, "").rlike(ENTRIES)
+    return open_end | ((loose > 0) & (loose >= F.length(line))) | menu | bind(F.lower(line), known)
 
 
 def _repeated_words(w: Column) -> Column:

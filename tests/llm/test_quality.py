@@ -46,3 +46,15 @@ def test_failing_lines_go_and_junk_is_rejected(spark):
     assert got["clean"] == got["menu"] == (True, prose)
     assert not got["links"][0] and not got["symbols"][0]
     assert clean_lines(df.limit(0)).count() == 0
+
+
+def test_quotations_and_mentions_of_legal_phrases_stay(spark):
+    filler = "The council then spent the rest of a long evening on the budget for roads, schools and the old harbour."
+    prose = ["« Bonjour », dit la voisine en ouvrant la porte, et « bonsoir », répondit le facteur.",
+             "»Guten Morgen«, sagte sie, »das Wetter ist heute schön«, und ging hinaus.",
+             "»God morgon», sade hon, »i dag skiner solen», och gick ut.",
+             f"{filler} One member asked who had read the privacy policy of the new library. {filler} {filler}"]
+    junk = ["Home » News » Sport.", "Start›Shop›Shoes.", "News | Sport | Weather.", "© 2020 The Example Company. All rights reserved.",
+            "By using this site you accept the terms of service and everything that they say about visitors. " * 3 + "Thank you."]
+    df = spark.createDataFrame([(x,) for x in prose + junk], "text string")
+    assert {r["document"]["text"]: r["cleaned"] for r in clean_lines(df).collect()} == {x: x for x in prose} | {x: "" for x in junk}
