@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,31 +27,42 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), share: fl
     Every document is taken ``floor(target / size of the source)`` times for
     certain.  The rest of the target is sampled: documents are ranked by the odds
     of a random number (fixed by ``seed`` and the id) over the odds of their
-    inclusion, and taken in that order while they fit; the document whose size is
-    nearest to what is then missing fills up.  A ``preference`` column (null: 1)
+    inclusion, and taken in that order whenever they fit into what is missing; the
+    document whose size is nearest to what is missing at the end fills up.  A ``preference`` column (null: 1)
     makes inclusion more or less likely within a source.
 
     Returns the input row in the struct ``document``, ``size`` (words; null text:
     0), ``source_size``, ``target`` and ``copies``.  Rows that repeat an id are
-    taken alike.
+    taken alike, and fit only together.
     """
     taste = F.coalesce(F.col(preference).cast("double"), F.lit(1.0)) if preference else F.lit(1.0)
     narrow = docs.select(F.col(source).alias("source"), F.coalesce(F.col(doc_id).cast("long"), F.lit(-1 << 63)).alias("id"),
                          F.size(words(text)).cast("long").alias("size"), taste.alias("taste")).checkpoint()
     plan = _targets(narrow, weights, share, most)
-    ranked = narrow.join(F.broadcast(plan) if plan.count() <= SMALL_PLAN else plan, narrow["source"].eqNullSafe(plan["name"])).withColumn(
-        "rank", _rank(F.col("id"), F.col("taste"), seed)).withColumn("bucket", _bucket(F.col("rank")))
-    plan = _fill_up(ranked, _cutoffs(ranked, plan)).checkpoint()
+    key = ["source", "id", "taste"]
+    together = narrow.groupBy(*key).agg(F.sum("size").alias("size"), F.count("*").alias("n")).checkpoint()
+    ranked = together.join(_sent(plan), together["source"].eqNullSafe(plan["name"])).select(
+        "name", "id", "size", _rank(F.col("id"), F.col("taste"), seed).alias("rank")).withColumn("bucket", _bucket(F.col("rank"))).checkpoint()
+    plan = _fill_up(ranked, _stretches(ranked, plan)).checkpoint()
 
     rows = docs.select(F.struct(*docs.columns).alias("document"), F.col(source).alias("source"), F.size(words(text)).cast("long").alias("size"),
                        F.coalesce(F.col(doc_id).cast("long"), F.lit(-1 << 63)).alias("id"), taste.alias("taste"))
-    rows = rows.join(F.broadcast(plan) if plan.count() <= SMALL_PLAN else plan, F.col("source").eqNullSafe(F.col("name")))
-    rank = _rank(F.col("id"), F.col("taste"), seed)
-    chosen = _within(rank, F.col("id")) | (F.col("id") == F.col("extra"))
+    rows = rows.join(_sent(plan), F.col("source").eqNullSafe(F.col("name")))
+    repeated = together.where("n > 1").select(*[F.col(k).alias(f"same_{k}") for k in key], F.col("size").alias("together"))
+    if not repeated.isEmpty():
+        rows = rows.join(_sent(repeated), reduce(and_, [F.col(k).eqNullSafe(F.col(f"same_{k}")) for k in key]), "left")
+        fitted = F.coalesce("together", "size")
+    else:
+        fitted = F.col("size")
+    chosen = _within(_rank(F.col("id"), F.col("taste"), seed), F.col("id"), fitted) | (F.col("id") == F.col("extra"))
     return rows.select("document", "size", "source_size", "target",
                        (F.col("whole") + F.coalesce(chosen, F.lit(False)).cast("int")).alias("copies"))
 
 
+def _sent(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= SMALL_PLAN else table
+
+
 def _targets(narrow: DataFrame, weights: tuple[int, ...], share: float, most: int) -> DataFrame:
     """One row per source: target words, certain copies and the words left to sample."""
     sizes = narrow.groupBy(F.col("source").alias("name")).agg(
@@ -85,36 +99,49 @@ def _bucket(rank: Column) -> Column:
     return F.floor(ORDER_BUCKETS * rank / (1 + rank)).cast("int")
 
 
-def _within(rank: Column, doc_id: Column) -> Column:
-    bucket = _bucket(rank)
-    return (bucket < F.col("edge")) | ((bucket == F.col("edge")) & (F.struct(rank, doc_id) <= F.col("last")))
+def _within(rank: Column, doc_id: Column, size: Column) -> Column:
+    """Whether a document lies in a stretch of the order and fits there."""
+    place = F.struct(rank.alias("rank"), doc_id.alias("id"))
+    return F.exists("stretches", lambda s: (place > s["after"]) & (s["until"].isNull() | (place < s["until"])) & (size <= s["missing"]))
 
 
-def _cutoffs(ranked: DataFrame, plan: DataFrame) -> DataFrame:
-    """Adds the last document taken: the bucket where the target is reached, then the place inside it."""
-    totals = ranked.groupBy("name", "bucket", "left").agg(F.sum("size").alias("words"))
-    running = Window.partitionBy("name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-    edges = (totals.withColumn("after", F.sum("words").over(running)).where("after > left").groupBy("name")
-             .agg(F.min("bucket").alias("edge"), F.min_by(F.col("after") - F.col("words"), "bucket").alias("before")))
-    edges = edges.checkpoint()
-    small = edges.count() <= SMALL_PLAN
-    at_edge = ranked.join((F.broadcast(edges) if small else edges).withColumnRenamed("name", "edged"),
-                          F.col("name").eqNullSafe(F.col("edged")) & (F.col("bucket") == F.col("edge")))
-    inside = F.sum("size").over(Window.partitionBy("name").orderBy("rank", "id"))
-    last = (at_edge.withColumn("after", F.col("before") + inside)
-            .groupBy("name").agg(F.max(F.when(F.col("after") <= F.col("left"), F.struct("rank", "id"))).alias("last"),
-                                 F.max(F.when(F.col("after") <= F.col("left"), F.col("after"))).alias("reached")))
-    found = edges.join(last.withColumnRenamed("name", "edged"), F.col("name").eqNullSafe(F.col("edged"))).select(
-        F.col("name").alias("edged"), "edge", "last", F.coalesce("reached", "before").alias("reached"))
-    return plan.join(found, F.col("name").eqNullSafe(F.col("edged")), "left").drop("edged")
+def _stretches(ranked: DataFrame, plan: DataFrame) -> DataFrame:
+    """Adds the stretches of the order that are taken, and the words missing after them.
+
+    A stretch ends before the first document that no longer fits.  The next one
+    begins behind it and passes over documents longer than the missing words.
+    """
+    start = F.struct(F.lit(-1.0).alias("rank"), F.lit(-1 << 63).alias("id"))
+    begun = plan.select(F.col("name").alias("cut"), F.col("left").alias("missing"), start.alias("after")).checkpoint()
+    place = F.struct("rank", "id")
+    running = Window.partitionBy("cut").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    found = []
+    while not found or not begun.isEmpty():
+        rest = ranked.join(_sent(begun), F.col("name").eqNullSafe(F.col("cut"))).where((place > F.col("after")) & (F.col("size") <= F.col("missing")))
+        over = F.col("reached") > F.col("missing")
+        edges = (rest.groupBy("cut", "bucket", "missing").agg(F.sum("size").alias("words")).withColumn("reached", F.sum("words").over(running))
+                 .groupBy(F.col("cut").alias("edged")).agg(
+                     F.min(F.when(over, F.col("bucket"))).alias("edge"), F.sum("words").alias("all"),
+                     F.min(F.when(over, F.col("reached") - F.col("words"))).alias("before")).checkpoint())
+        inside = F.sum("size").over(Window.partitionBy("cut").orderBy("rank", "id"))
+        ends = (rest.join(_sent(edges), F.col("cut").eqNullSafe(F.col("edged")) & (F.col("bucket") == F.col("edge")))
+                .withColumn("reached", F.col("before") + inside).groupBy(F.col("cut").alias("ended"))
+                .agg(F.min(F.when(over, place)).alias("until"), F.coalesce(F.max(F.when(~over, F.col("reached"))), F.min("before")).alias("taken")))
+        stretch = (begun.join(edges, F.col("cut").eqNullSafe(F.col("edged")), "left").join(ends, F.col("cut").eqNullSafe(F.col("ended")), "left")
+                   .select("cut", "missing", "after", "until", (F.col("missing") - F.coalesce("taken", "all", F.lit(0))).alias("rest")).checkpoint())
+        found.append(stretch)
+        begun = stretch.where("until is not null").select("cut", F.col("rest").alias("missing"), F.col("until").alias("after"))
+    taken = reduce(DataFrame.unionByName, found).groupBy("cut").agg(
+        F.collect_list(F.struct("missing", "after", "until")).alias("stretches"), F.min("rest").alias("missing"))
+    return plan.join(taken, F.col("name").eqNullSafe(F.col("cut")), "left").drop("cut")
 
 
 def _fill_up(ranked: DataFrame, plan: DataFrame) -> DataFrame:
     """Adds the document that brings each source nearest to its target."""
-    cuts = plan.select(F.col("name").alias("cut"), "edge", "last", (F.col("left") - F.col("reached")).alias("missing")).checkpoint()
-    rest = ranked.join(F.broadcast(cuts) if cuts.count() <= SMALL_PLAN else cuts, F.col("name").eqNullSafe(F.col("cut")))
+    cuts = plan.select(F.col("name").alias("cut"), "stretches", "missing").checkpoint()
+    rest = ranked.join(_sent(cuts), F.col("name").eqNullSafe(F.col("cut")))
     gap = F.abs(F.col("missing") - F.col("size"))
-    extra = (rest.where(~F.coalesce(_within(F.col("rank"), F.col("id")), F.lit(False)) & (gap < F.col("missing")))
+    extra = (rest.where((gap < F.col("missing")) & ~_within(F.col("rank"), F.col("id"), F.col("size")))
              .groupBy(F.col("name").alias("filled")).agg(F.min_by("id", F.struct(gap, "rank", "id")).alias("extra")))
     return plan.join(extra, F.col("name").eqNullSafe(F.col("filled")), "left").drop("filled")
 

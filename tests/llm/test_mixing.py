@@ -46,6 +46,16 @@ def test_sources_reach_their_targets(spark):
     assert mean(9.0) > 2 * mean(1.0)
 
 
+def test_long_documents_leave_room_for_others(spark):
+    sizes = {s: [5000] + [10] * (400 + i) for i, s in enumerate("abcdefgh")}
+    rows = [(1000 * ord(s) + i, "word " * n, s) for s in sizes for i, n in enumerate(sizes[s])]
+    missing = {}
+    for r in mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1,), share=0.4).collect():
+        source = r["document"]["source"]
+        missing[source] = missing.get(source, r["target"]) - r["size"] * r["copies"]
+    assert len(missing) == len(sizes) and all(abs(x) <= 5 for x in missing.values())
+
+
 def test_empty_table_and_rows_without_id(spark):
     schema = "doc_id long, text string, source string"
     assert mix_sources(spark.createDataFrame([], schema)).count() == 0
