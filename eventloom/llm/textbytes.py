@@ -143,9 +143,12 @@ def unpack_all(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, dtype), *[unpack(x, dtype) for x in column.to_pylist()]])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the index of its first word for each row (and the total)."""
-    inside = ~IS_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the index of its first word for each row (and the total).
+
+    ``inside`` marks the bytes of words if they aren't all bytes but white space.
+    """
+    inside = ~IS_SPACE[data] if inside is None else inside
     begins, finishes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     finishes[:-1] &= ~inside[1:]
