@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.llm.words import words
+from eventloom.operators.ordering import with_positions
 
 ORDER_BUCKETS = 4096
 # A table of sources up to this many rows is sent to every executor; a longer one is joined by a shuffle.
@@ -28,16 +29,18 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), share: fl
     certain.  The rest of the target is sampled: documents are ranked by the odds
     of a random number (fixed by ``seed`` and the id) over the odds of their
     inclusion, and taken in that order whenever they fit into what is missing; the
-    document whose size is nearest to what is missing at the end fills up.  A ``preference`` column (null: 1)
-    makes inclusion more or less likely within a source.
+    document whose size is nearest to what is missing at the end fills up.  Within a
+    source, inclusion is likely in proportion to the square root of a document's size,
+    or to a ``preference`` column (null: 1).
 
     Returns the input row in the struct ``document``, ``size`` (words; null text:
-    0), ``source_size``, ``target`` and ``copies``.  Rows that repeat an id are
-    taken alike, and fit only together.
+    0), ``source_size``, ``target`` and ``copies``.  Rows that repeat an id and its
+    preference are taken alike, and fit only together.
     """
-    taste = F.coalesce(F.col(preference).cast("double"), F.lit(1.0)) if preference else F.lit(1.0)
-    narrow = docs.select(F.col(source).alias("source"), F.coalesce(F.col(doc_id).cast("long"), F.lit(-1 << 63)).alias("id"),
-                         F.size(words(text)).cast("long").alias("size"), taste.alias("taste")).checkpoint()
+    columns = [F.col(source).alias("source"), F.coalesce(F.col(doc_id).cast("long"), F.lit(-1 << 63)).alias("id"), F.size(words(text)).cast("long").alias("size")]
+    wish = F.coalesce(F.col(preference).cast("double"), F.lit(1.0)) if preference else F.lit(None).cast("double")
+    taste = F.coalesce("wish", F.sqrt("size"))
+    narrow = docs.select(*columns, wish.alias("wish")).withColumn("taste", taste).drop("wish").checkpoint()
     plan = _targets(narrow, weights, share, most)
     key = ["source", "id", "taste"]
     together = narrow.groupBy(*key).agg(F.sum("size").alias("size"), F.count("*").alias("n")).checkpoint()
@@ -45,8 +48,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), share: fl
         "name", "id", "size", _rank(F.col("id"), F.col("taste"), seed).alias("rank")).withColumn("bucket", _bucket(F.col("rank"))).checkpoint()
     plan = _fill_up(ranked, _stretches(ranked, plan)).checkpoint()
 
-    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col(source).alias("source"), F.size(words(text)).cast("long").alias("size"),
-                       F.coalesce(F.col(doc_id).cast("long"), F.lit(-1 << 63)).alias("id"), taste.alias("taste"))
+    rows = docs.select(F.struct(*docs.columns).alias("document"), *columns, wish.alias("wish")).withColumn("taste", taste)
     rows = rows.join(_sent(plan), F.col("source").eqNullSafe(F.col("name")))
     repeated = together.where("n > 1").select(*[F.col(k).alias(f"same_{k}") for k in key], F.col("size").alias("together"))
     if not repeated.isEmpty():
@@ -54,7 +56,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), share: fl
         fitted = F.coalesce("together", "size")
     else:
         fitted = F.col("size")
-    chosen = _within(_rank(F.col("id"), F.col("taste"), seed), F.col("id"), fitted) | (F.col("id") == F.col("extra"))
+    rows = rows.withColumn("rank", _rank(F.col("id"), F.col("taste"), seed))
+    chosen = _within(F.col("rank"), F.col("id"), fitted) | (F.struct("rank", "id") == F.col("extra"))
     return rows.select("document", "size", "source_size", "target",
                        (F.col("whole") + F.coalesce(chosen, F.lit(False)).cast("int")).alias("copies"))
 
@@ -67,26 +70,34 @@ def _targets(narrow: DataFrame, weights: tuple[int, ...], share: float, most: in
     """One row per source: target words, certain copies and the words left to sample."""
     sizes = narrow.groupBy(F.col("source").alias("name")).agg(
         F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("taste")).alias("tasted"))
-    place = F.row_number().over(Window.orderBy(F.col("name").asc_nulls_last())) - 1
-    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), place % len(weights) + 1)
-    limits = sizes.withColumn("weight", weight).withColumn("limit", most * F.col("source_size"))
-    # Sources that reach their limit first come first; each finds the level that the others would share.
-    by_limit = Window.orderBy(F.col("limit") / F.col("weight"), F.col("name").asc_nulls_last())
-    rest = (share * F.sum("source_size").over(Window.partitionBy())
-            - F.coalesce(F.sum("limit").over(by_limit.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    heavier = F.sum("weight").over(Window.partitionBy()) - F.coalesce(
-        F.sum("weight").over(by_limit.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    levels = limits.withColumn("level", rest / heavier)
-    fits = F.when(F.col("level") <= F.col("limit") / F.col("weight"), F.struct(F.col("limit") / F.col("weight"), "level"))
-    level = F.min(fits).over(Window.partitionBy())["level"]
-    target = F.least(F.coalesce(level * F.col("weight"), F.col("limit").cast("double")), F.col("limit").cast("double"))
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), ((F.col("position") - 1) % len(weights) + 1).cast("int"))
+    limits = (with_positions(sizes, [F.col("name").asc_nulls_last()]).withColumn("weight", weight)
+              .withColumn("limit", most * F.col("source_size")).checkpoint())
+    target = F.least(F.lit(_level(limits, share)) * F.col("weight"), F.col("limit").cast("double"))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
-    return (levels.withColumn("target", target).withColumn("whole", whole)
+    return (limits.withColumn("target", target).withColumn("whole", whole)
             .withColumn("left", F.col("target") - F.col("whole") * F.col("source_size"))
             .withColumn("per_taste", F.col("left") / F.when(F.col("tasted") > 0, F.col("tasted")))
             .select("name", "source_size", "target", "whole", "left", "per_taste").checkpoint())
 
 
+def _level(limits: DataFrame, share: float) -> float:
+    """Words per weight of all sources that stay below their limit.
+
+    Sources over their limit hand on the rest, which lifts the level for the
+    others; each pass finds those that are over it then, until there are no more.
+    """
+    level, full = -1.0, -1
+    while True:
+        over = F.col("limit") < F.lit(level) * F.col("weight")
+        found = limits.agg(F.count_if(over).alias("full"), F.sum("source_size").alias("words"), F.sum(F.when(over, F.col("limit"))).alias("given"),
+                           F.sum(F.when(~over, F.col("weight"))).alias("weight")).first()
+        if found["full"] == full or found["words"] is None:
+            return level
+        full = found["full"]
+        level = (share * found["words"] - (found["given"] or 0)) / found["weight"] if found["weight"] else float("inf")
+
+
 def _rank(doc_id: Column, taste: Column, seed: int) -> Column:
     """Random odds over inclusion odds."""
     chance = (F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
@@ -142,7 +153,7 @@ def _fill_up(ranked: DataFrame, plan: DataFrame) -> DataFrame:
     rest = ranked.join(_sent(cuts), F.col("name").eqNullSafe(F.col("cut")))
     gap = F.abs(F.col("missing") - F.col("size"))
     extra = (rest.where((gap < F.col("missing")) & ~_within(F.col("rank"), F.col("id"), F.col("size")))
-             .groupBy(F.col("name").alias("filled")).agg(F.min_by("id", F.struct(gap, "rank", "id")).alias("extra")))
+             .groupBy(F.col("name").alias("filled")).agg(F.min_by(F.struct("rank", "id"), F.struct(gap, "rank", "id")).alias("extra")))
     return plan.join(extra, F.col("name").eqNullSafe(F.col("filled")), "left").drop("filled")
 
 

@@ -12,6 +12,7 @@ import os
 import uuid
 from array import array
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,12 @@ from eventloom.llm import textbytes as tb
 
 # Contractions, letters, digits and other marks with the space before them, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
 # Segments whose ids a worker remembers, the first it meets; others are encoded again in each slice.
 REMEMBERED = 250_000
-# Bytes of words that are merged side by side.
+# Bytes of words that are merged side by side, and the number of words from which on that is faster than one by one.
 MERGE_CELLS = 1 << 19
+SIDE_BY_SIDE = 24
 
 _NONE = np.iinfo(np.int64).max
 _PLAIN, _LETTER, _MARK = np.zeros((3, 256), bool)
@@ -57,6 +59,10 @@ class MergeTable:
         table = np.array(sorted(pairs), np.int64).reshape(-1, 2)
         self.pairs, self.merged = np.r_[table[:, 0], _NONE], np.r_[table[:, 1], _NONE]
 
+    @cached_property
+    def by_pair(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.merged.tolist(), strict=True))
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the joined token, or none; a missing neighbour is negative."""
         key = np.where((left < 0) | (right < 0), -1, left << 32 | right)
@@ -94,7 +100,7 @@ class MergeTable:
             tree[:, level // 2:level] = np.minimum(tree[:, level:2 * level:2], tree[:, level + 1:2 * level:2])
             level //= 2
         live = np.flatnonzero(tree[:, 1] != _NONE)
-        while len(live):
+        while len(live) >= SIDE_BY_SIDE:
             least = tree[live, 1]
             at = least % width
             gone = after[live, at]
@@ -114,9 +120,42 @@ class MergeTable:
                     tree[live, node] = np.minimum(tree[live, 2 * node], tree[live, 2 * node + 1])
                     node //= 2
             live = live[tree[live, 1] != _NONE]
+        for row in live.tolist():
+            token[row] = self._finish(*[array("q", x[row].tobytes()) for x in (token, after, before, tree)])
         live = token >= 0
         return tb.pieces(token[live].tolist(), live.sum(axis=1))
 
+    def _finish(self, token: array, after: array, before: array, tree: array) -> array:
+        """The remaining merges of one word."""
+        width, known = len(token), self.by_pair
+
+        def pair(left: int, right: int) -> int:
+            rank = known.get(token[left] << 32 | token[right]) if right < width and token[right] >= 0 else None
+            return _NONE if rank is None else rank * width + left
+
+        def update(place: int, value: int) -> None:
+            node = width + place
+            tree[node] = value
+            while node > 1:
+                node //= 2
+                least = min(tree[2 * node], tree[2 * node + 1])
+                if tree[node] == least:
+                    return
+                tree[node] = least
+
+        while tree[1] != _NONE:
+            rank, at = divmod(tree[1], width)
+            gone = after[at]
+            right, left = after[gone], before[at]
+            token[at], token[gone], after[at] = rank, -1, right
+            if right < width:
+                before[right] = at
+            update(gone, _NONE)
+            update(at, pair(at, right))
+            if left >= 0:
+                update(left, pair(left, at))
+        return token
+
 
 def split_encoder(ranks: dict[bytes, int]) -> Callable[[list[bytes]], list[list[int]]]:
     """Encodes texts by the split pattern and the merges of a rank file."""
@@ -185,24 +224,42 @@ def worker_encoder(name: str, build: Callable[[], Callable[[list[bytes]], list[l
     return _encoders[name]
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
+class Decoder:
+    """The bytes that ids stand for."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = dict(sorted((r, t) for t, r in ranks.items()))
+        self.size = np.zeros(max(tokens) + 1, np.int64)
+        self.size[list(tokens)] = [len(t) for t in tokens.values()]
+        self.at, self.flat = np.cumsum(self.size) - self.size, np.frombuffer(b"".join(tokens.values()), np.uint8)
+
+    def __call__(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """One value for each row of ``counts`` ids."""
+        size = self.size[ids]
+        ends = np.r_[0, np.cumsum(size)]
+        return tb.binary_rows(self.flat[tb.ranges(self.at[ids], size)], ends[np.r_[0, np.cumsum(counts)]])
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", decoded: bool = False) -> DataFrame:
     """Encodes each text without special tokens.
 
     Returns all columns but ``text`` in the struct ``document`` and ``ids``.  A
-    null text is empty and has no ids.
+    null text is empty and has no ids.  If wanted, ``decoded`` holds the bytes that
+    the ids stand for; this takes less memory than ``decode_texts`` behind it.
     """
     shared, name = docs.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
     rows = docs.select(F.struct(*[c for c in docs.columns if c != text]).alias("document"), F.coalesce(text, F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(name, lambda: split_encoder(shared.value))
+        decode = Decoder(shared.value) if decoded else None
         for batch in batches:
             for first, last, data, offsets in tb.text_slices(batch, size=SLICE_BYTES):
                 ids, counts = encoder(data, offsets)
-                lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), pa.array(ids))
-                yield pa.record_batch([batch["document"][first:last], lists], ["document", "ids"])
+                found = {"document": batch["document"][first:last], "ids": pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), pa.array(ids))}
+                yield pa.RecordBatch.from_pydict(found | ({"decoded": decode(ids, counts)} if decode else {}))
 
-    return rows.mapInArrow(run, f"document {rows.schema['document'].dataType.simpleString()}, ids array<int>")
+    return rows.mapInArrow(run, f"document {rows.schema['document'].dataType.simpleString()}, ids array<int>{', decoded binary' if decoded else ''}")
 
 
 def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -210,17 +267,11 @@ def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = dict(sorted((r, t) for t, r in shared.value.items()))
-        size = np.zeros(max(tokens) + 1, np.int64)
-        size[list(tokens)] = [len(t) for t in tokens.values()]
-        at, flat = np.cumsum(size) - size, np.frombuffer(b"".join(tokens.values()), np.uint8)
+        decode = Decoder(shared.value)
         for batch in batches:
             for first in range(0, batch.num_rows, 1024):
                 part = batch.slice(first, 1024)
-                ids = part["ids"].flatten().to_numpy()
-                count = part["ids"].value_lengths().fill_null(0).to_numpy()
-                ends = np.r_[0, np.cumsum(size[ids])]
-                decoded = tb.binary_rows(flat[tb.ranges(at[ids], size[ids])], ends[np.r_[0, np.cumsum(count)]])
+                decoded = decode(part["ids"].flatten().to_numpy(), part["ids"].value_lengths().fill_null(0).to_numpy())
                 yield pa.record_batch([*part.columns, decoded], [*part.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
@@ -236,6 +287,6 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document and what they decode to, as digests."""
     ranks = default_ranks(spark)
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return decode_texts(encode_texts(docs, ranks), ranks).select(
+    return encode_texts(docs, ranks, decoded=True).select(
         "document.doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
+import struct
 from collections import Counter
 
+import pytest
+import xxhash
+
 from eventloom.llm.mixing import mix_sources
 
 
@@ -21,6 +26,50 @@ def targets(sizes, most=3):
         capped |= over
 
 
+def sample(docs, target, seed=17):
+    """Copies of each document ``{id: size}`` of one source, by going down the order of the odds."""
+    whole = int(target // sum(docs.values()))
+    left = target - whole * sum(docs.values())
+    tasted = sum(math.sqrt(n) * n for n in docs.values())
+
+    def rank(i):
+        first = xxhash.xxh64_intdigest(struct.pack("<q", i), seed=42)
+        chance = (xxhash.xxh64_intdigest(struct.pack("<i", seed), seed=first) % (1 << 52) + 0.5) / (1 << 52)
+        odds = min(max(left / tasted * math.sqrt(docs[i]), 1e-9), 1 - 1e-9)
+        return chance / (1 - chance) / (odds / (1 - odds))
+
+    copies = dict.fromkeys(docs, whole)
+    for i in sorted(docs, key=rank):
+        if docs[i] <= left:
+            copies[i] += 1
+            left -= docs[i]
+    rest = [(abs(left - n), rank(i), i) for i, n in docs.items() if copies[i] == whole and abs(left - n) < left]
+    if rest:
+        copies[min(rest)[2]] += 1
+    return copies
+
+
+@pytest.mark.parametrize("equal", [6, 8])
+def test_equal_sources_share_all_words(spark, equal):
+    rows = [(100 * s + i, "word " * 100, f"source {s}") for s in range(equal) for i in range(10)]
+    found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    want = targets({f"source {s}": 1000 for s in range(equal)})
+    assert all(abs(r["target"] - want[r["document"]["source"]]) < 1e-6 for r in found)
+    assert abs(sum(r["target"] for r in found) / 10 - 1000 * equal) < 1e-6
+
+
+def test_random_tables_against_a_plain_search(spark):
+    rng = random.Random(3)
+    for _ in range(3):
+        sizes = {s: {1000 * k + i: rng.choice((1, 5, 40, 41, 300)) for i in range(rng.choice((1, 1, 20, 60)))} for k, s in enumerate("abcdefghij")}
+        rows = [(i, "word " * n, s) for s, docs in sizes.items() for i, n in docs.items()]
+        found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+        want = targets({s: sum(docs.values()) for s, docs in sizes.items()})
+        assert all(abs(r["target"] - want[r["document"]["source"]]) < 1e-6 for r in found)
+        copies = {i: n for s, docs in sizes.items() for i, n in sample(docs, want[s]).items()}
+        assert {r["document"]["doc_id"]: r["copies"] for r in found} == copies
+
+
 def test_sources_reach_their_targets(spark):
     rng = random.Random(8)
     rows = []
