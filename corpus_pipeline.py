@@ -53,8 +53,8 @@ def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each text, and whether they decode to exactly that text."""
     ranks = tokens.default_ranks(spark)
     encoded = tokens.encode_texts(docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"),
-                                              F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")), ranks)
-    return tokens.decode_texts(encoded, ranks).select(
+                                              F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")), ranks, decoded=True)
+    return encoded.select(
         "document.doc_id", "document.lang", "document.source", "ids", F.size("ids").alias("n_tokens"),
         (F.sha2("decoded", 256) == F.col("document.digest")).alias("exact"))
 
