@@ -28,6 +28,7 @@ TILE = 2048
 # Stands for the bytes behind the end of a text.
 PAD = 256
 UNKNOWN = "und"
+PARTS = 256
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -146,8 +147,11 @@ def train(docs: DataFrame, hidden: int = 8, sample: int = 2048, pieces: int = 8,
     """
     labelled = docs.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang")).where("id is not null and lang is not null")
     labelled = labelled.withColumn("order", F.xxhash64("id", F.lit(seed)))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "id"))
-    chosen = labelled.withColumn("place", place).where(F.col("place") <= sample).orderBy("place", "order", "id", "lang").limit(sample).select("id")
+    # A language may hold most rows, so its first ones are found in parts before they meet.
+    for part in ([F.pmod("order", F.lit(PARTS))], []):
+        place = F.row_number().over(Window.partitionBy("lang", *part).orderBy("order", "id"))
+        labelled = labelled.withColumn("place", place).where(F.col("place") <= sample)
+    chosen = labelled.orderBy("place", "order", "id", "lang").limit(sample).select("id")
     at = lambda i: (1 + F.pmod(F.xxhash64(F.col(doc_id), F.lit(i)), F.greatest(F.length(text) - WINDOW, F.lit(1)))).cast("int")
     taken = F.array(*[F.substring(F.col(text), at(i), F.lit(WINDOW)) for i in range(pieces)])
     rows = (docs.join(F.broadcast(chosen.distinct()), F.col(doc_id) == F.col("id"), "left_semi").where(F.col(text).isNotNull() & F.col(lang).isNotNull())
