@@ -60,12 +60,17 @@ def new_ledger(events: DataFrame, ledger: DataFrame) -> DataFrame:
             .filter(F.col("_key").isNotNull()))
     firsts = (cand.groupBy("_key")
               .agg(F.min_by(trim_ws("title"), F.struct("scraped_at", "row_id")).alias("title")))
-    fresh = firsts.join(_ledger_keys(ledger), "_key", "left_anti")
+    added = new_posts(firsts, ledger).withColumn("is_new", F.lit(True))
+    return ledger.withColumn("is_new", F.lit(False)).unionByName(added, allowMissingColumns=True)
+
+
+def new_posts(events: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Draft posts for the events ``(_key, title)`` whose publish key no ledger row has."""
+    fresh = events.join(_ledger_keys(ledger), "_key", "left_anti")
     top = ledger.agg(F.coalesce(F.max("post_id"), F.lit(-1)).alias("_max"))
     numbered = with_positions(fresh, [F.col("_key")], "_pos").crossJoin(F.broadcast(top))
-    added = numbered.select((F.col("_max") + F.col("_pos")).alias("post_id"), F.col("_key").alias("uid"), "title",
-                            F.lit("draft").alias("status"), F.lit(True).alias("is_new"))
-    return ledger.withColumn("is_new", F.lit(False)).unionByName(added, allowMissingColumns=True)
+    return numbered.select((F.col("_max") + F.col("_pos")).alias("post_id"), F.col("_key").alias("uid"), "title",
+                           F.lit("draft").alias("status"))
 
 
 def publish_events(spark: SparkSession, root: str) -> DataFrame:

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions.text import blank_to_null
+from eventloom.functions.text import blank_to_null, trim_ws
 from eventloom.operators import scoring
 from eventloom.plans.curation import curated_events
+from eventloom.plans.publishing import new_posts
+from eventloom.sources import ledger as store
 from eventloom.sources.tables import read_table, table_path
 from eventloom.streaming.changelog import current_table, run_changelog, work_folder
 
@@ -57,21 +59,40 @@ def curation_stream(events: DataFrame, model, rules, venues) -> DataFrame:
     return cur.filter(keep).withColumn("publish_key", key).filter(F.col("publish_key").isNotNull())
 
 
-def curate_stream(spark: SparkSession, source: str, root: str, work: str,
-                  version: str = scoring.DEFAULT_VERSION) -> DataFrame:
+def publish_batches(spark: SparkSession, ledger: str, writer: str = "curation"):
+    """Adds each batch's publish keys to the snapshot ledger as drafts, except those that it holds already."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        current = store.read_current(spark, ledger)
+        if current is None:
+            current = spark.createDataFrame([], "post_id long, uid string, title string, status string")
+        keys = batch.select(F.col("publish_key").alias("_key"), trim_ws("kept.title").alias("title"))
+        store.add_batch(new_posts(keys, current), ledger, f"{writer}-{batch_id:010d}")
+
+    return publish
+
+
+def curate_stream(spark: SparkSession, source: str, root: str, work: str, version: str = scoring.DEFAULT_VERSION,
+                  ledger: str | None = None) -> DataFrame:
     """Curates rows streamed from ``source``; each publish key keeps its first row
-    by (scraped_at, row_id) over the whole stream.  The batch folders of the
-    changelog are the appended ledger entries."""
+    by (scraped_at, row_id) over the whole stream.
+
+    New keys go to the snapshot ledger in the folder ``ledger`` with every batch.
+    A key's post stays as it is when an earlier row of the same event arrives late.
+    """
     model = scoring.load_model(read_table(spark, root, "model_terms"), version)
     rules, venues = read_table(spark, root, "keyword_rules"), read_table(spark, root, "venues")
     schema = spark.read.parquet(source).schema
     stream = curation_stream(file_stream(spark, source, schema), model, rules, venues)
-    first = F.min_by(F.struct("row_id", "paid_status", "venue_id"), F.struct("scraped_at", "row_id")).alias("kept")
-    run_changelog(stream, "publish_key", [first], f"{work}/ledger", f"{work}/checkpoint")
-    cur = current_table(spark, f"{work}/ledger", "publish_key")
+    first = F.min_by(F.struct("row_id", "paid_status", "venue_id", "title"), F.struct("scraped_at", "row_id")).alias("kept")
+    run_changelog(stream, "publish_key", [first], f"{work}/kept", f"{work}/checkpoint", then=publish_batches(spark, ledger) if ledger else None)
+    cur = current_table(spark, f"{work}/kept", "publish_key")
     return cur.select("publish_key", F.col("kept.row_id").alias("row_id"), F.col("kept.paid_status").alias("paid_status"),
                       F.col("kept.venue_id").alias("venue_id"))
 
 
 def curate_incrementally(spark: SparkSession, root: str, version: str = scoring.DEFAULT_VERSION) -> DataFrame:
-    return curate_stream(spark, table_path(root, "raw_events"), root, work_folder(spark, "curate"), version)
+    """Curates all stored events as a stream and publishes them to a ledger that continues the stored one."""
+    work = work_folder(spark, "curate")
+    store.write_next(read_table(spark, root, "publish_ledger"), f"{work}/ledger")
+    return curate_stream(spark, table_path(root, "raw_events"), root, work, version, f"{work}/ledger")

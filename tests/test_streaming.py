@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from eventloom.operators import scoring
 from eventloom.plans.curation import curated_events
+from eventloom.plans.publishing import publish
+from eventloom.sources import ledger as store
 from eventloom.sources.tables import read_table, table_path
 from eventloom.streaming import jobs
 from tests.conftest import table_dir
@@ -73,3 +75,43 @@ def test_curation_stream_survives_restart_and_equals_batch(spark, scratch_dir):
     flagship = curated_events(read_table(spark, root, "raw_events"), model, read_table(spark, root, "keyword_rules"),
                               read_table(spark, root, "venues"))
     assert batch.count() <= flagship.count()
+
+
+def test_stream_adds_each_key_to_the_ledger_once(spark, scratch_dir):
+    root = table_dir("sf0.001")
+    ledger, work, watched = (os.path.join(scratch_dir, x) for x in ("ledger", "work", "watched"))
+    stored = read_table(spark, root, "publish_ledger")
+    store.write_next(stored, ledger)
+    before = {r[0] for r in stored.selectExpr("trim(uid)").collect()}
+    paths = _split_files(spark, table_path(root, "raw_events"), os.path.join(scratch_dir, "parts"), 3, "row_id")
+    for upto in (1, 3):
+        _stage(spark, paths, watched, upto)
+        kept = jobs.curate_stream(spark, watched, root, work, ledger=ledger)
+    keys = {r["publish_key"] for r in kept.collect()}
+
+    def added():
+        rows = store.read_current(spark, ledger).collect()
+        assert len({r["post_id"] for r in rows}) == len(rows) and len(rows) > stored.count()
+        return sorted(r["uid"] for r in rows if r["status"] == "draft" and r["calendar"] is None and r["uid"] not in before)
+
+    assert added() == sorted(keys - before)
+    # The last batch runs again when its commit is lost.
+    commits = os.path.join(work, "checkpoint", "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    again = jobs.curate_stream(spark, watched, root, work, ledger=ledger)
+    assert {r["publish_key"] for r in again.collect()} == keys and added() == sorted(keys - before)
+    events = read_table(spark, root, "raw_events").where("title is not null")
+    new = {r["uid"] for r in publish(spark, events, ledger).where("is_new").collect()}
+    assert new and not new & keys
+
+
+def test_ledger_batches_become_snapshots(spark, scratch_dir):
+    post = lambda i: spark.createDataFrame([(i, f"key {i}")], "post_id long, uid string")
+    for i in range(7):
+        assert store.add_batch(post(i), scratch_dir, f"stream-{i}", most=3)
+        assert not store.add_batch(post(100 + i), scratch_dir, f"stream-{i}", most=3)
+    assert store.snapshots(spark, scratch_dir) == [1, 2]
+    assert sorted(r["post_id"] for r in store.read_current(spark, scratch_dir).collect()) == list(range(7))
