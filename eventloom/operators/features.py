@@ -116,13 +116,6 @@ def with_tfidf(df: DataFrame, terms: str | Column, vocab_terms: list[str], idfs:
     return df.drop(all_terms, raw, norm)
 
 
-def explode_tfidf(df: DataFrame, key: str, prefix: str = "tfidf") -> DataFrame:
-    """Long (key, term, weight) rows from the arrays of ``with_tfidf``."""
-    return (df.select(key, F.explode(F.arrays_zip(F.col(f"{prefix}_terms").alias("term"),
-                                                  F.col(f"{prefix}_weights").alias("weight"))).alias("p"))
-            .select(key, F.col("p.term").alias("term"), F.col("p.weight").alias("weight")))
-
-
 def scale_features(features: DataFrame, cols=NUMERIC_FEATURES) -> DataFrame:
     """Population standard deviation of each numeric feature; scale is it, or 1 when 0.
 

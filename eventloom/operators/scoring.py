@@ -10,19 +10,18 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.operators.features import (
     MAX_VOCABULARY,
     NUMERIC_FEATURES,
     build_features,
-    explode_tfidf,
     with_terms,
     with_tfidf,
 )
 from eventloom.functions.text import strip_boilerplate
-from eventloom.sources.tables import collect_bounded
+from eventloom.sources.tables import collect_bounded, deal
 
 DEFAULT_VERSION = "v2026_05"
 DEFAULT_POLICY = {"threshold": 0.0, "margin": 0.35, "min_confidence": 0.75}
@@ -148,11 +147,44 @@ def apply_version_policy(scores: DataFrame, model_terms: DataFrame, threshold: f
     return df.withColumn("threshold", t)
 
 
-def long_tfidf(events: DataFrame, model: LinearModel, key: str = "row_id") -> DataFrame:
-    """(key, term, weight) rows for each event and known term."""
-    df = with_terms(events.select(key, strip_boilerplate("title", "description").alias("text")), "text", "_terms")
-    df = with_tfidf(df, "_terms", model.terms, model.idfs)
-    return explode_tfidf(df, key)
+def vocabulary(model_terms: DataFrame, version: str = DEFAULT_VERSION) -> DataFrame:
+    """``(term, idf, coef)`` of one model version, as a table of any size."""
+    chosen = model_terms.where((F.col("model_version") == version) & (F.col("kind") == "term"))
+    return chosen.select(F.col("feature").alias("term"), F.coalesce("idf", F.lit(1.0)).alias("idf"), F.col("weight").alias("coef")).distinct()
+
+
+def _known_terms(events: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """``(key, term, coef, raw)`` for each event and known term, ``raw`` before normalization.
+
+    All terms of an event stay in the partition that the event is dealt to, so the
+    sums behind the join need no further shuffle when the vocabulary is broadcast.
+    """
+    texts = deal(events.select(key, "title", "description"), key).select(key, strip_boilerplate("title", "description").alias("text"))
+    # A plain explode would filter out events without terms before they are dealt, and so clean all texts twice.
+    terms = with_terms(texts, "text", "_terms").select(key, F.explode_outer("_terms").alias("term"))
+    counted = terms.join(known, "term").groupBy(key, "term", "idf", "coef").agg(F.count("*").alias("n"))
+    return counted.select(key, "term", "coef", ((1 + F.log(F.col("n").cast("double"))) * F.col("idf")).alias("raw"))
+
+
+def long_tfidf(events: DataFrame, known: DataFrame, key: str = "row_id") -> DataFrame:
+    """(key, term, weight) rows for each event and term of a ``vocabulary`` table."""
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
+    return _known_terms(events, known, key).select(key, "term", (F.col("raw") / norm).alias("weight"))
+
+
+def score_by_terms(events: DataFrame, model_terms: DataFrame, version: str = DEFAULT_VERSION, key: str = "row_id") -> DataFrame:
+    """``(key, decision_score)`` for a model whose vocabulary may have any size.
+
+    Terms meet their weights in a join.  ``score_events`` gives the same scores as
+    a projection, which a stream needs, for vocabularies that fit in the plan.
+    """
+    model = load_model(model_terms.where("kind <> 'term'"), version)
+    raw, coef = F.col("raw"), F.col("coef")
+    texts = (_known_terms(events, vocabulary(model_terms, version), key).groupBy(key)
+             .agg((F.sum(raw * coef) / F.sqrt(F.sum(raw * raw))).alias("_text")))
+    numbers = build_features(deal(events, key)).select(key, numeric_score(model).alias("_numbers"))
+    return numbers.join(texts, key, "left").select(
+        key, (F.coalesce("_text", F.lit(0.0)) + F.col("_numbers") + F.lit(model.intercept)).alias("decision_score"))
 
 
 def sigmoid(x: float) -> float:

@@ -2,7 +2,7 @@
 
 ``curated_events`` is one lazy plan over scraped event rows: every step is a
 projection of the event row (scoring, price, tags, venue, image, exclusion,
-duration), so the whole job is a single scan with no shuffle.  The run
+duration).  The one shuffle deals the events out over the cluster first.  The run
 reports (funnel and reviewer digest) aggregate that plan by run.
 """
 
@@ -15,7 +15,7 @@ from eventloom.functions.text import blank_to_null, is_blank, trim_ws
 from eventloom.operators import enrich, scoring
 from eventloom.plans.events import event_key_col, keep_publishable_duration, with_duration
 from eventloom.sources import sinks
-from eventloom.sources.tables import read_table
+from eventloom.sources.tables import deal, read_table
 
 MAX_DAYS = 60
 
@@ -63,7 +63,7 @@ def load_inputs(spark: SparkSession, root: str, version: str = scoring.DEFAULT_V
     model = scoring.load_model(read_table(spark, root, "model_terms"), version)
     # Scoring and enriching an event takes about a millisecond, far more than moving it, and
     # a compressed file is read by one task however many events it holds.
-    return (read_table(spark, root, "raw_events").repartition("row_id"), model,
+    return (deal(read_table(spark, root, "raw_events")), model,
             read_table(spark, root, "keyword_rules"), read_table(spark, root, "venues"))
 
 

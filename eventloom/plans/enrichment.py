@@ -1,10 +1,10 @@
 """Jobs that enrich scraped events: price status, cost sentence, tags, venues,
 images, exclusions, weak labels, classifier features, TF-IDF and scores.
 
-All of them are projections of the event row.  Rule tables (tags, images,
-venues, the saved model) are small configuration tables, collected once with a
-size check and compiled into column expressions, so no job here shuffles the
-events or joins them against anything large.
+Most are projections of the event row, with small rule tables compiled into column
+expressions.  Enriching an event takes far longer than moving it, and a compressed
+file is read by one task however many events it holds, so the costly jobs deal the
+events out over the cluster first.  Terms meet a model's vocabulary in a join.
 """
 
 from __future__ import annotations
@@ -17,23 +17,27 @@ from eventloom.functions.text import is_blank, trim_ws
 from eventloom.functions.times import clock_text, ntz_epoch, parse_time
 from eventloom.operators import enrich, scoring
 from eventloom.operators.features import NUMERIC_FEATURES, build_features as features_of, scale_features as scales_of
-from eventloom.sources.tables import read_table
+from eventloom.sources.tables import deal, read_table
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "raw_events")
 
 
+def _dealt(spark: SparkSession, root: str) -> DataFrame:
+    return deal(_events(spark, root))
+
+
 def classify_price(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.classify_price(_events(spark, root)).select("row_id", "paid_status", "is_free")
+    return enrich.classify_price(_dealt(spark, root)).select("row_id", "paid_status", "is_free")
 
 
 def extract_cost_text(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.extract_cost_text(_events(spark, root)).select("row_id", "cost_text")
+    return enrich.extract_cost_text(_dealt(spark, root)).select("row_id", "cost_text")
 
 
 def infer_tags(spark: SparkSession, root: str, max_tags: int = 5) -> DataFrame:
-    df = enrich.infer_tags(_events(spark, root), read_table(spark, root, "keyword_rules"), max_tags)
+    df = enrich.infer_tags(_dealt(spark, root), read_table(spark, root, "keyword_rules"), max_tags)
     return df.select("row_id", "tags")
 
 
@@ -43,24 +47,24 @@ def normalize_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_venues(spark: SparkSession, root: str) -> DataFrame:
-    df = enrich.resolve_venues(_events(spark, root), read_table(spark, root, "venues"))
+    df = enrich.resolve_venues(_dealt(spark, root), read_table(spark, root, "venues"))
     return df.select("row_id", "venue_id", "canonical_name")
 
 
 def attach_venue_details(spark: SparkSession, root: str) -> DataFrame:
     venues = read_table(spark, root, "venues")
-    df = enrich.resolve_venues(_events(spark, root), venues).select("row_id", "venue_id")
+    df = enrich.resolve_venues(_dealt(spark, root), venues).select("row_id", "venue_id")
     return enrich.attach_venue_details(df, venues).select(
         "row_id", "venue_id", "venue_name", "city", "state", "address")
 
 
 def assign_images(spark: SparkSession, root: str, min_score: int = 3) -> DataFrame:
-    df = enrich.assign_images(_events(spark, root), read_table(spark, root, "keyword_rules"), min_score)
+    df = enrich.assign_images(_dealt(spark, root), read_table(spark, root, "keyword_rules"), min_score)
     return df.select("row_id", "image", "image_score")
 
 
 def apply_exclusion_rules(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.apply_exclusion_rules(_events(spark, root)).select("row_id", "should_filter", "filter_reason")
+    return enrich.apply_exclusion_rules(_dealt(spark, root)).select("row_id", "should_filter", "filter_reason")
 
 
 def weak_label(spark: SparkSession, root: str) -> DataFrame:
@@ -110,24 +114,23 @@ FROM best
 # --------------------------------------------------------------------------
 
 def build_features(spark: SparkSession, root: str) -> DataFrame:
-    return features_of(_events(spark, root)).select("row_id", "text", *NUMERIC_FEATURES)
+    return features_of(_dealt(spark, root)).select("row_id", "text", *NUMERIC_FEATURES)
 
 
 def scale_features(spark: SparkSession, root: str) -> DataFrame:
     return scales_of(features_of(_events(spark, root)).select(*NUMERIC_FEATURES))
 
 
-def _model(spark: SparkSession, root: str, version: str) -> scoring.LinearModel:
-    return scoring.load_model(read_table(spark, root, "model_terms"), version)
+def _vocabulary(spark: SparkSession, root: str, version: str) -> DataFrame:
+    return scoring.vocabulary(read_table(spark, root, "model_terms"), version)
 
 
 def score_events(spark: SparkSession, root: str, version: str = scoring.DEFAULT_VERSION) -> DataFrame:
-    return scoring.score_events(_events(spark, root), _model(spark, root, version)).select(
-        "row_id", "decision_score")
+    return scoring.score_by_terms(_events(spark, root), read_table(spark, root, "model_terms"), version)
 
 
 def tfidf_transform(spark: SparkSession, root: str, version: str = scoring.DEFAULT_VERSION) -> DataFrame:
-    return scoring.long_tfidf(_events(spark, root), _model(spark, root, version))
+    return scoring.long_tfidf(_events(spark, root), _vocabulary(spark, root, version))
 
 
 def top_terms_per_document(spark: SparkSession, root: str, n: int = 12,
@@ -137,7 +140,7 @@ def top_terms_per_document(spark: SparkSession, root: str, n: int = 12,
     The window is partitioned by event, so each partition is one event's few
     terms; Spark plans it as a group-limited window (no global sort).
     """
-    long = scoring.long_tfidf(_events(spark, root), _model(spark, root, version))
+    long = scoring.long_tfidf(_events(spark, root), _vocabulary(spark, root, version))
     w = Window.partitionBy("row_id").orderBy(F.col("weight").desc(), F.col("term"))
     return (long.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
             .select("row_id", F.col("rank").cast("int").alias("rank"), "term", "weight"))
@@ -147,12 +150,12 @@ def feature_space_stats(spark: SparkSession, root: str, top: int = 25,
                         version: str = scoring.DEFAULT_VERSION) -> DataFrame:
     """Shape and density of the TF-IDF space and its ``top`` most common terms."""
     events = _events(spark, root)
-    model = _model(spark, root, version)
-    long = scoring.long_tfidf(events, model)
+    known = _vocabulary(spark, root, version)
+    long = scoring.long_tfidf(events, known)
     dfs = long.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     totals = (events.agg(F.count(F.lit(1)).alias("n_docs"))
               .crossJoin(long.agg(F.count(F.lit(1)).alias("nnz")))
-              .withColumn("n_terms", F.lit(len(model.terms)).cast("long")))
+              .crossJoin(known.agg(F.count(F.lit(1)).alias("n_terms"))))
     ranked = (dfs.orderBy(F.col("df").desc(), F.col("term")).limit(top)
               .withColumn("rank", F.row_number().over(Window.orderBy(F.col("df").desc(), F.col("term")))))
     dens = F.try_divide(F.col("nnz").cast("double"), F.col("n_docs") * F.col("n_terms"))

@@ -52,6 +52,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
+def deal(df: DataFrame, key: str = "row_id") -> DataFrame:
+    """Rows dealt to all shuffle partitions of the session, for work that costs far more than moving them.
+
+    With the number left out, adaptive execution would merge partitions by their size in bytes.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
     """Collect a small configuration table, refusing one larger than ``limit`` rows."""
     rows = df.limit(limit + 1).collect()

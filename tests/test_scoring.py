@@ -82,3 +82,32 @@ def test_flagship_rows_are_selected_scored_rows(spark):
     assert funnel.agg(F.sum("selected")).first()[0] == len(rows)
     digest = curation.review_digest(spark, ROOT)
     assert digest.count() == len(rows)
+
+
+def test_scores_with_a_million_terms_equal_the_projection(spark):
+    """The saved model with a million unused terms more."""
+    stored = read_table(spark, ROOT, "model_terms")
+    more = spark.range(1_000_000).select(F.lit(scoring.DEFAULT_VERSION).alias("model_version"), F.lit("term").alias("kind"),
+                                         F.concat(F.lit("unused"), "id").alias("feature"), F.lit(2.0).alias("idf"), F.lit(5.0).alias("weight"))
+    events = read_table(spark, ROOT, "raw_events")
+    found = {r["row_id"]: r["decision_score"] for r in scoring.score_by_terms(events, stored.unionByName(more, allowMissingColumns=True)).collect()}
+    want = {r["row_id"]: r["decision_score"] for r in scoring.score_events(events, scoring.load_model(stored)).collect()}
+    assert found.keys() == want.keys() and all(abs(found[i] - want[i]) < 1e-9 for i in want)
+
+
+def test_top_terms_and_feature_space_follow_the_weights(spark):
+    weights = {}
+    for r in enrichment.tfidf_transform(spark, ROOT).collect():
+        weights.setdefault(r["row_id"], []).append((-r["weight"], r["term"]))
+    top = {}
+    for r in enrichment.top_terms_per_document(spark, ROOT, n=3).collect():
+        top.setdefault(r["row_id"], {})[r["rank"]] = (-r["weight"], r["term"])
+    assert {i: [t for _, t in sorted(v.items())] for i, v in top.items()} == {i: sorted(v)[:3] for i, v in weights.items()}
+    df = {}
+    for found in weights.values():
+        for _, t in found:
+            df[t] = df.get(t, 0) + 1
+    stats = enrichment.feature_space_stats(spark, ROOT).orderBy("rank").collect()
+    assert [(r["term"], r["df"]) for r in stats] == sorted(df.items(), key=lambda x: (-x[1], x[0]))[:25]
+    assert {r["nnz"] for r in stats} == {sum(df.values())}
+    assert {r["n_terms"] for r in stats} == {len(scoring.load_model(read_table(spark, ROOT, "model_terms")).terms)}
