@@ -236,15 +236,19 @@ class VenueName:
     norm: str
 
 
+def venue_names(venues: DataFrame) -> DataFrame:
+    """One row per registered venue and normalized canonical name or alias (``norm``)."""
+    return (venues.select("ordinal", "venue_id", "canonical_name",
+                          F.explode(F.concat(F.array("canonical_name"),
+                                             F.coalesce("aliases", F.array().cast("array<string>"))))
+                          .alias("name"))
+            .select("ordinal", "venue_id", "canonical_name", normalize_place("name").alias("norm"))
+            .filter(F.length("norm") > 0).dropDuplicates())
+
+
 def load_venue_names(venues: DataFrame) -> list[VenueName]:
     """Normalized canonical names and aliases of the registry, in registry order."""
-    names = (venues.select("ordinal", "venue_id", "canonical_name",
-                           F.explode(F.concat(F.array("canonical_name"),
-                                              F.coalesce("aliases", F.array().cast("array<string>"))))
-                           .alias("name"))
-             .select("ordinal", "venue_id", "canonical_name", normalize_place("name").alias("norm"))
-             .filter(F.length("norm") > 0).dropDuplicates())
-    rows = collect_bounded(names, MAX_VENUE_NAMES, "venue names")
+    rows = collect_bounded(venue_names(venues), MAX_VENUE_NAMES, "venue names")
     return sorted((VenueName(int(r["ordinal"]), r["venue_id"], r["canonical_name"], r["norm"]) for r in rows),
                   key=lambda v: (v.ordinal, v.norm))
 
@@ -281,7 +285,11 @@ def venue_match(norm: Column, names: list[VenueName]) -> Column:
 
 
 def resolve_venues(df: DataFrame, venues: DataFrame, location: str = "location") -> DataFrame:
-    """Adds ``venue_id`` and ``canonical_name`` of the matched venue (NULL when none)."""
+    """Adds ``venue_id`` and ``canonical_name`` of the matched venue (NULL when none).
+
+    A projection for small registries, which streams can use; ``venues.match_venues``
+    gives the same for registries of any size.
+    """
     names = load_venue_names(venues)
     return (df.withColumn("_vnorm", F.coalesce(normalize_place(location), F.lit("")))
             .withColumn("_venue", venue_match(F.col("_vnorm"), names))
@@ -305,8 +313,7 @@ def attach_venue_details(df: DataFrame, venues: DataFrame, additions: DataFrame
              .agg(F.min_by(F.struct("canonical_name", "city", "state", "address"), F.col("ordinal")).alias("d"))
              .select("venue_id", F.col("d.canonical_name").alias("venue_name"), F.col("d.city").alias("city"),
                      F.col("d.state").alias("state"), F.col("d.address").alias("address")))
-    collect_bounded(first.select("venue_id"), MAX_VENUE_NAMES, "venue registry")
-    return df.join(F.broadcast(first), "venue_id", "left")
+    return df.join(first, "venue_id", "left")
 
 
 # ----------------------------------------------------------------------------

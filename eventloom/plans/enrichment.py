@@ -17,6 +17,7 @@ from eventloom.functions.text import is_blank, trim_ws
 from eventloom.functions.times import clock_text, ntz_epoch, parse_time
 from eventloom.operators import enrich, scoring
 from eventloom.operators.features import NUMERIC_FEATURES, build_features as features_of, scale_features as scales_of
+from eventloom.operators.venues import match_venues
 from eventloom.sources.tables import deal, read_table
 
 
@@ -47,17 +48,30 @@ def normalize_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_venues(spark: SparkSession, root: str) -> DataFrame:
-    df = enrich.resolve_venues(_dealt(spark, root), read_table(spark, root, "venues"))
+    df = match_venues(_events(spark, root).select("row_id", "location"), read_table(spark, root, "venues"))
     return df.select("row_id", "venue_id", "canonical_name")
 
 
 def attach_venue_details(spark: SparkSession, root: str) -> DataFrame:
     venues = read_table(spark, root, "venues")
-    df = enrich.resolve_venues(_dealt(spark, root), venues).select("row_id", "venue_id")
+    df = match_venues(_events(spark, root).select("row_id", "location"), venues).select("row_id", "venue_id")
     return enrich.attach_venue_details(df, venues).select(
         "row_id", "venue_id", "venue_name", "city", "state", "address")
 
 
+def enrich_events(spark: SparkSession, root: str, max_tags: int = 5) -> DataFrame:
+    """Price status, event type, cost sentence, tags, venue and exclusion flag of every event.
+
+    Each comes from the event's original fields, as in the job of its own.
+    """
+    df = enrich.extract_cost_text(enrich.classify_price(_dealt(spark, root)))
+    df = enrich.infer_tags(df, read_table(spark, root, "keyword_rules"), max_tags)
+    df = match_venues(enrich.apply_exclusion_rules(df), read_table(spark, root, "venues"))
+    kind = F.when(F.col("paid_status") == "FREE", "free_event").when(F.col("paid_status") == "PAID", "paid_event").otherwise("event")
+    return df.select("row_id", "is_free", "paid_status", kind.alias("event_type"), "cost_text", "tags", "venue_id",
+                     F.col("canonical_name").alias("normalized_location"), "should_filter", "filter_reason")
+
+
 def assign_images(spark: SparkSession, root: str, min_score: int = 3) -> DataFrame:
     df = enrich.assign_images(_dealt(spark, root), read_table(spark, root, "keyword_rules"), min_score)
     return df.select("row_id", "image", "image_score")
