@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.text import blank_to_null, is_blank, trim_ws
 from eventloom.operators import enrich, scoring
-from eventloom.plans.events import event_key_col, keep_publishable_duration, with_duration
+from eventloom.operators.venues import match_venues
+from eventloom.plans.events import event_key_col, keep_publishable_duration, normalize_times, with_duration
 from eventloom.sources import sinks
 from eventloom.sources.tables import deal, read_table
 
@@ -97,6 +98,32 @@ def publish_key_col():
     return F.coalesce(blank_to_null("uid"), blank_to_null("event_id"))
 
 
+def monthly_trends(events: DataFrame, rules: DataFrame, venues: DataFrame) -> DataFrame:
+    """Monthly counts of event occurrences per venue and per tag, with those of the month before.
+
+    An occurrence is an event at one start; its latest scrape gives venue and tags.
+    """
+    fields = ["title", "description", "location", "category"]
+    timed = normalize_times(events.where(~is_blank("title")).withColumn("event_key", event_key_col())).where("start_local is not null")
+    latest = (timed.groupBy("event_key", "start_local").agg(F.max_by(F.struct(*fields), F.struct("scraped_at", "row_id")).alias("row"))
+              .select(F.substring(F.col("start_local").cast("string"), 1, 7).alias("month"), "row.*"))
+    tagged = match_venues(enrich.infer_tags(latest, rules), venues)
+    tags = F.when(F.size("tag_list") > 0, F.array_distinct("tag_list")).otherwise(F.array(F.lit("(none)")))
+    named = F.concat(F.array(F.struct(F.lit("venue").alias("dimension"), F.coalesce("venue_id", F.lit("(none)")).alias("name"))),
+                     F.transform(tags, lambda t: F.struct(F.lit("tag").alias("dimension"), t.alias("name"))))
+    counts = tagged.select("month", F.inline(named)).groupBy("month", "dimension", "name").agg(F.count("*").alias("events"))
+    totals = counts.where("dimension = 'venue'").groupBy("month").agg(F.sum("events").alias("total"))
+    before = counts.select(F.substring(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1).cast("string"), 1, 7).alias("month"),
+                           "dimension", "name", F.col("events").alias("previous_events"))
+    return (counts.join(totals, "month").join(before, ["month", "dimension", "name"], "left")
+            .select("month", "dimension", "name", "events", (F.col("events") / F.col("total")).alias("share"),
+                    F.coalesce("previous_events", F.lit(0)).alias("previous_events")))
+
+
+def venue_tag_trends(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_trends(read_table(spark, root, "raw_events"), read_table(spark, root, "keyword_rules"), read_table(spark, root, "venues"))
+
+
 def run_funnel(spark: SparkSession, root: str, version: str = scoring.DEFAULT_VERSION) -> DataFrame:
     """Stage counts and rates per run: scraped, errors, classified, review, duplicates,
     selected and uploaded (selected rows whose publish key is not yet in the ledger)."""

@@ -15,11 +15,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventloom.functions import sqltext as Q
 from eventloom.functions.text import blank_to_null, is_blank, trim_ws
 from eventloom.functions.times import SITE_ZONE, ntz_epoch
 from eventloom.operators import enrich
 from eventloom.operators.ordering import with_positions
 from eventloom.plans.curation import publish_key_col
+from eventloom.plans.events import normalize_times
 from eventloom.sources import ledger as store
 from eventloom.sources.sinks import write_run_table
 from eventloom.sources.tables import collect_bounded, read_table
@@ -143,7 +145,8 @@ def _int_text(c) -> F.Column:
     return F.when(t.rlike(r"^[+-]?[0-9]{1,30}$"), t.cast("decimal(38,0)"))
 
 
-def repaired_epochs(ledger: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
+def posted_start() -> F.Column:
+    """Wall-clock start of a post by its date and 12-hour clock; null unless all parts are valid."""
     d = trim_ws("start_date")
     hour = F.when(trim_ws("start_hour").rlike(r"^[0-9]{1,2}$"), trim_ws("start_hour").cast("int"))
     minute = F.when(trim_ws("start_minute").rlike(r"^[0-9]{1,2}$"), trim_ws("start_minute").cast("int"))
@@ -151,11 +154,13 @@ def repaired_epochs(ledger: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
     ok = (d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & hour.between(1, 12) & minute.between(0, 59)
           & ampm.isin("am", "pm"))
     h24 = F.when(ampm == "am", hour % 12).otherwise(F.when(hour == 12, 12).otherwise(hour + 12))
-    wall = F.try_make_timestamp_ntz(F.substring(d, 1, 4).cast("int"), F.substring(d, 6, 2).cast("int"),
-                                    F.substring(d, 9, 2).cast("int"), h24, minute, F.lit(0).cast("decimal(8,6)"))
-    new = ntz_epoch(F.convert_timezone(F.lit(zone), F.lit("UTC"), wall))
-    df = ledger.withColumn("_ok", F.coalesce(ok, F.lit(False))).filter("_ok")
-    df = df.withColumn("new_srow", F.when(F.col("_ok"), new)).filter(F.col("new_srow").isNotNull())
+    return F.when(ok, F.try_make_timestamp_ntz(F.substring(d, 1, 4).cast("int"), F.substring(d, 6, 2).cast("int"),
+                                               F.substring(d, 9, 2).cast("int"), h24, minute, F.lit(0).cast("decimal(8,6)")))
+
+
+def repaired_epochs(ledger: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
+    new = ntz_epoch(F.convert_timezone(F.lit(zone), F.lit("UTC"), posted_start()))
+    df = ledger.withColumn("new_srow", new).filter(F.col("new_srow").isNotNull())
     old = _int_text("srow")
     return df.filter(old.isNull() | (old != F.col("new_srow").cast("decimal(38,0)"))).select(
         "post_id", F.col("srow").alias("old_srow"), "new_srow")
@@ -165,6 +170,51 @@ def repair_event_epochs(spark: SparkSession, root: str) -> DataFrame:
     return repaired_epochs(read_table(spark, root, "publish_ledger"))
 
 
+def outdated_posts(ledger: DataFrame, events: DataFrame) -> DataFrame:
+    """Posts whose start differs from that of their event's newest listing.
+
+    Posts and listings meet by uid.  A uid with several starts in one run is a
+    recurring series, which has no start of its own, and is left out.
+    """
+    listed = normalize_times(events.select("row_id", "run_id", "scraped_at", "start", "end", blank_to_null("uid").alias("uid")))
+    newest = F.max_by(F.struct("start_local", "row_id"), F.struct("scraped_at", "row_id"))
+    # Each run is summed up first, so that a series with very many rows is small before it meets in one task.
+    runs = (listed.where(F.col("uid").isNotNull() & F.col("start_local").isNotNull() & (F.length("start") > 10)).groupBy("uid", "run_id")
+            .agg((F.min("start_local") != F.max("start_local")).alias("series"), newest.alias("newest"),
+                 F.max(F.struct("scraped_at", "row_id")).alias("at")))
+    current = runs.groupBy("uid").agg(F.bool_or("series").alias("series"), F.max_by("newest", "at").alias("newest")).where("not series")
+    posts = ledger.where("status <> 'trash'").select("post_id", blank_to_null("uid").alias("uid"), posted_start().alias("posted_start"))
+    minute = lambda c: F.floor(ntz_epoch(F.col(c)) / 60)
+    return (posts.where("posted_start is not null").join(current, "uid")
+            .select("post_id", "uid", "posted_start", F.col("newest.start_local").alias("current_start"), "newest.row_id")
+            .where(minute("posted_start") != minute("current_start")))
+
+
+def find_outdated_posts(spark: SparkSession, root: str) -> DataFrame:
+    return outdated_posts(read_table(spark, root, "publish_ledger"), read_table(spark, root, "raw_events"))
+
+
+FIND_OUTDATED_POSTS_SQL = f"""
+WITH listed AS (
+  SELECT row_id, run_id, scraped_at, {Q.blank_to_null('uid')} AS uid, {Q.local('start')} AS start_local
+  FROM raw_events WHERE length(start) > 10
+), series AS (
+  SELECT uid FROM listed WHERE start_local IS NOT NULL GROUP BY uid, run_id HAVING count(DISTINCT start_local) > 1
+), newest AS (
+  SELECT uid, arg_max(start_local, (scraped_at, row_id)) AS current_start, arg_max(row_id, (scraped_at, row_id)) AS row_id
+  FROM listed WHERE start_local IS NOT NULL AND uid IS NOT NULL GROUP BY uid
+), posts AS (
+  SELECT post_id, {Q.blank_to_null('uid')} AS uid,
+         try_strptime(trim(start_date) || ' ' || trim(start_hour) || ':' || trim(start_minute) || ' ' || trim(start_ampm),
+                      '%Y-%m-%d %I:%M %p') AS posted_start
+  FROM publish_ledger WHERE status <> 'trash'
+)
+SELECT post_id, uid, posted_start, current_start, row_id FROM posts JOIN newest USING (uid)
+WHERE uid NOT IN (SELECT uid FROM series WHERE uid IS NOT NULL)
+  AND date_trunc('minute', posted_start) <> date_trunc('minute', current_start)
+"""
+
+
 def validate_event_epochs(spark: SparkSession, root: str) -> DataFrame:
     ledger = read_table(spark, root, "publish_ledger")
     empty = F.coalesce(F.length(trim_ws("srow")) == 0, F.lit(True))

@@ -10,6 +10,8 @@ TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
                    "location", "start", "end", "url", "category", "cost", "source_page",
                    "source_ics", "created", "scraped_at"),
     "fetched_pages": ("doc_id", "url", "source", "kind", "status", "body", "fetched_at"),
+    "linked_pages": ("doc_id", "url", "source", "kind", "status", "body", "fetched_at"),
+    "calendar_checks": ("check_id", "url", "status", "checked_at"),
     "label_rows": ("row_id", "_source_file", "event_id", "uid", "title", "description",
                    "location", "start", "url", "source", "label", "is_community_event",
                    "weak_label", "label_source"),

@@ -117,3 +117,8 @@ def test_every_new_key_gets_one_id_at_size(spark):
     assert pb.new_ledger(events, new.drop("is_new")).filter("is_new").count() == 0
     ids = pb.assign_dimension_ids(events.select(F.col("uid").alias("name")))
     assert ids.agg(F.count("*"), F.countDistinct("id"), F.max("id")).first() == (n, n, n)
+
+
+def test_outdated_posts(spark):
+    for folder in ("odd", "sf0.001", "sf0.01"):
+        assert_same_rows(pb.find_outdated_posts(spark, table_dir(folder)), pb.FIND_OUTDATED_POSTS_SQL, table_dir(folder))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 from eventloom.operators import enrich
 from eventloom.operators.venues import match_venues
-from eventloom.plans import enrichment
+from eventloom.plans import curation, enrichment, events
+from eventloom.plans.events import event_key_col
 from eventloom.sources.tables import read_table
 from tests.conftest import table_dir
 
@@ -28,17 +30,17 @@ def test_ten_thousand_venues_equal_a_plain_search(spark):
         return (max(equal) if equal else min(near))[2:] if near else (None, None)
 
     registry = spark.createDataFrame(venues, "ordinal int, venue_id string, canonical_name string, aliases array<string>")
-    events = spark.createDataFrame([(i, p, "extra") for i, p in enumerate(places)], "row_id int, location string, norm string")
-    found = match_venues(events, registry).collect()
+    listed = spark.createDataFrame([(i, p, "extra") for i, p in enumerate(places)], "row_id int, location string, norm string")
+    found = match_venues(listed, registry).collect()
     assert {r["row_id"]: (r["venue_id"], r["canonical_name"]) for r in found} == {i: find(p) for i, p in enumerate(places)}
     assert len(found) == len(places)
 
 
 def test_join_and_projection_agree_on_stored_events(spark):
     for folder in ("odd", "sf0.001"):
-        events, venues = (read_table(spark, table_dir(folder), name) for name in ("raw_events", "venues"))
+        raw, venues = (read_table(spark, table_dir(folder), name) for name in ("raw_events", "venues"))
         rows = lambda df: sorted(map(str, df.select("row_id", "venue_id", "canonical_name").collect()))
-        assert rows(match_venues(events, venues)) == rows(enrich.resolve_venues(events, venues))
+        assert rows(match_venues(raw, venues)) == rows(enrich.resolve_venues(raw, venues))
 
 
 def test_enriched_events_equal_the_single_jobs(spark):
@@ -52,3 +54,24 @@ def test_enriched_events_equal_the_single_jobs(spark):
         assert (found[r["row_id"]]["venue_id"], found[r["row_id"]]["normalized_location"]) == (r["venue_id"], r["canonical_name"])
     types = {"FREE": "free_event", "PAID": "paid_event", "UNKNOWN": "event"}
     assert all(r["event_type"] == types[r["paid_status"]] for r in found.values())
+
+
+def test_monthly_trends_equal_a_plain_count(spark):
+    root = table_dir("odd")
+    rows = read_table(spark, root, "raw_events").where("trim(title) <> ''").withColumn("event_key", event_key_col())
+    starts = {r["row_id"]: r["start_local"] for r in events.normalize_event_times(spark, root).collect()}
+    tags = {r["row_id"]: r["tags"].split(",") if r["tags"] else ["(none)"] for r in enrichment.infer_tags(spark, root).collect()}
+    venue = {r["row_id"]: r["venue_id"] or "(none)" for r in enrichment.resolve_venues(spark, root).collect()}
+    latest = {}
+    for r in rows.select("row_id", "event_key", "scraped_at").collect():
+        if starts[r["row_id"]]:
+            key = r["event_key"], starts[r["row_id"]]
+            latest[key] = max(latest.get(key, (r["scraped_at"], r["row_id"])), (r["scraped_at"], r["row_id"]))
+    counts, totals = Counter(), Counter()
+    for (_, start), (_, row_id) in latest.items():
+        month = start.year * 12 + start.month - 1
+        totals[month] += 1
+        counts.update((month, *x) for x in [("venue", venue[row_id]), *(("tag", t) for t in tags[row_id])])
+    want = {(f"{m // 12:04d}-{m % 12 + 1:02d}", d, name): (n, n / totals[m], counts[m - 1, d, name]) for (m, d, name), n in list(counts.items())}
+    found = curation.venue_tag_trends(spark, root).collect()
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in found} == want and len(found) == len(want)
