@@ -147,10 +147,10 @@ def train(docs: DataFrame, hidden: int = 8, sample: int = 2048, pieces: int = 8,
     """
     labelled = docs.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang")).where("id is not null and lang is not null")
     labelled = labelled.withColumn("order", F.xxhash64("id", F.lit(seed)))
-    # A language may hold most rows, so its first ones are found in parts before they meet.
-    for part in ([F.pmod("order", F.lit(PARTS))], []):
+    # A language may hold most rows, so a few times its share comes from random parts of it before they meet.
+    for part, most in (([F.pmod("order", F.lit(PARTS))], 8 + 2 * sample // PARTS), ([], sample)):
         place = F.row_number().over(Window.partitionBy("lang", *part).orderBy("order", "id"))
-        labelled = labelled.withColumn("place", place).where(F.col("place") <= sample)
+        labelled = labelled.withColumn("place", place).where(F.col("place") <= most)
     chosen = labelled.orderBy("place", "order", "id", "lang").limit(sample).select("id")
     at = lambda i: (1 + F.pmod(F.xxhash64(F.col(doc_id), F.lit(i)), F.greatest(F.length(text) - WINDOW, F.lit(1)))).cast("int")
     taken = F.array(*[F.substring(F.col(text), at(i), F.lit(WINDOW)) for i in range(pieces)])
