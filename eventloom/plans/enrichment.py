@@ -17,6 +17,7 @@ from eventloom.functions.text import is_blank, trim_ws
 from eventloom.functions.times import clock_text, ntz_epoch, parse_time
 from eventloom.operators import enrich, scoring
 from eventloom.operators.features import NUMERIC_FEATURES, build_features as features_of, scale_features as scales_of
+from eventloom.operators.tags import with_tags
 from eventloom.operators.venues import match_venues
 from eventloom.sources.tables import deal, read_table
 
@@ -38,8 +39,7 @@ def extract_cost_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def infer_tags(spark: SparkSession, root: str, max_tags: int = 5) -> DataFrame:
-    df = enrich.infer_tags(_dealt(spark, root), read_table(spark, root, "keyword_rules"), max_tags)
-    return df.select("row_id", "tags")
+    return with_tags(_events(spark, root), read_table(spark, root, "keyword_rules"), max_tags).select("row_id", "tags")
 
 
 def normalize_tags(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +65,7 @@ def enrich_events(spark: SparkSession, root: str, max_tags: int = 5) -> DataFram
     Each comes from the event's original fields, as in the job of its own.
     """
     df = enrich.extract_cost_text(enrich.classify_price(_dealt(spark, root)))
-    df = enrich.infer_tags(df, read_table(spark, root, "keyword_rules"), max_tags)
+    df = with_tags(df, read_table(spark, root, "keyword_rules"), max_tags)
     df = match_venues(enrich.apply_exclusion_rules(df), read_table(spark, root, "venues"))
     kind = F.when(F.col("paid_status") == "FREE", "free_event").when(F.col("paid_status") == "PAID", "paid_event").otherwise("event")
     return df.select("row_id", "is_free", "paid_status", kind.alias("event_type"), "cost_text", "tags", "venue_id",
