@@ -17,7 +17,9 @@ MAX_REPEAT_PERCENT = 30
 MAX_LOST_PERCENT = 50
 
 # Prose ends its lines with one of these marks, perhaps followed by closing quotes or brackets.
-LINE_END = r"[.!?:;,…。！？][\"'”’»)\]]*$"
+LINE_END = r"[.!?:;,…。！？।॥۔؟؛،።։][\"'”’»)\]]*$"
+# A long line without a closing mark that goes on in lower case is wrapped, and both are judged as one.
+LINE_BREAK = r"\n(?!(?<=[^\n]{30}[\p{L}\p{M}\p{N},-]\n)\p{Ll})"
 THREE_WORDS = r"\S\s+\S+\s+\S"
 # A symbol or a doubled mark at the end of a word.  Prose has less than one in thirty characters, about six words.
 LOOSE_MARK = r"[#*$%&<>!?](?<=[#*$%&<>]|[!?]{2})(?=\s|$)"
@@ -42,7 +44,8 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     A line fails when three words or more lack a closing mark or every sixth
     word or so ends in loose symbols (punctuation), when it is a menu or link
     list (navigation), or when it is short and holds a legal or site phrase or
-    half of it are sentences with such phrases (boilerplate).
+    half of it are sentences with such phrases (boilerplate).  Wrapped lines are
+    judged together.
 
     Returns the whole input row in the struct ``document``, ``cleaned`` (the
     remaining lines), ``n_words``, ``word_chars``, ``n_symbols``,
@@ -64,7 +67,7 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
             measures.alias("words"),
             (F.size(F.split(content, SYMBOLS)) - 1).cast("long").alias("n_symbols"),
             bind(spoken, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-            F.array_join(F.filter(lines, lambda line: ~_fails(line)), "\n").alias("cleaned"),
+            F.array_join(F.filter(F.split(content, LINE_BREAK), lambda line: ~_fails(line)), "\n").alias("cleaned"),
             F.length(content).alias("length")))))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     enough = 100 * F.length("cleaned") >= (100 - MAX_LOST_PERCENT) * F.col("length")

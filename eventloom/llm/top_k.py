@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 QUERY_BLOCK = 4096
 LISTS = 4
 TILE_ROWS = 512
-# Larger components could give sums beyond 64 bits.
-LARGEST = 1 << 26
+# Sums of up to 8,192 products of numbers of this many bits are exact in double precision.
+LIMB_BITS = 20
 SCORES = "query_id long, vec_id long, score long"
 
 
@@ -37,12 +37,13 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256, vec_id: st
     Components are turned into ``floor(scale * x)``, so scores are exact integers.
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the
     smaller id, and a query is never its own result.  Rows without an id, null
-    vectors and those with a null, non-finite or very large component (2**26 after
-    scaling) take no part.  Only vectors of equal length are compared.  A row that
-    repeats an id as a candidate counts again; as a query it counts once.
+    vectors and those with a null or non-finite component take no part.  Components
+    and scores beyond 64 bits count as the largest number of 64 bits.  Only vectors
+    of equal length are compared.  A row that repeats an id as a candidate counts
+    again; as a query it counts once.
     """
     parts = F.transform(embedding, lambda x: F.floor(scale * x.cast("double")))
-    usable = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) * scale < LARGEST))
+    usable = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.where(F.col(vec_id).isNotNull() & F.coalesce(usable, F.lit(False)))
     queries = rows.where(is_query).select(F.col(vec_id).cast("long").alias("vec_id"), parts.alias("parts"))
     rows = rows.select(F.col(vec_id).cast("long").alias("vec_id"), parts.alias("parts"))
@@ -61,7 +62,7 @@ def _search(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     by_length: dict[int, dict[int, list[int]]] = {}
     for q in queries.collect():  # one block
         by_length.setdefault(len(q["parts"]), {})[q["vec_id"]] = q["parts"]
-    block = spark.sparkContext.broadcast({n: (np.array(list(found)), np.array(list(found.values()), np.float64).reshape(len(found), n)) for n, found in by_length.items()})
+    block = spark.sparkContext.broadcast({n: (np.array(list(found)), np.array(list(found.values()), np.int64).reshape(len(found), n)) for n, found in by_length.items()})
     leaders = _best(rows.mapInArrow(lambda b: _scan(b, block.value, None, k), SCORES), k).where(F.col("rank") == k)
     cutoffs = spark.sparkContext.broadcast({r["query_id"]: r["score"] for r in leaders.select("query_id", "score").collect()})
     return _best(rows.mapInArrow(lambda b: _scan(b, block.value, cutoffs.value, k), SCORES), k).select("query_id", "rank", "vec_id", "score")
@@ -78,7 +79,7 @@ def _scan(batches: Iterator[pa.RecordBatch], block: dict, cutoffs: dict | None,
                 continue
             part = batch.take(pa.array(chosen))
             vec_ids = part["vec_id"].to_numpy()
-            vectors = part["parts"].flatten().to_numpy().astype(np.float64).reshape(len(chosen), length)
+            vectors = part["parts"].flatten().to_numpy().reshape(len(chosen), length)
             for first in range(0, len(vec_ids), TILE_ROWS):
                 tile = slice(first, first + TILE_ROWS)
                 found = _tile(query_ids, queries, vec_ids[tile], vectors[tile], cutoffs, k)
@@ -86,26 +87,56 @@ def _scan(batches: Iterator[pa.RecordBatch], block: dict, cutoffs: dict | None,
     yield pa.record_batch([pa.array(held[:, i]) for i in range(3)], ["query_id", "vec_id", "score"])
 
 
+def _limbs(numbers: np.ndarray) -> list[np.ndarray]:
+    """Parts of ``LIMB_BITS`` bits, lowest first; only the last has a sign."""
+    parts = []
+    while numbers.size and (numbers.max() >= 1 << LIMB_BITS or numbers.min() < -(1 << LIMB_BITS)):
+        parts.append((numbers & ((1 << LIMB_BITS) - 1)).astype(np.float64))
+        numbers = numbers >> LIMB_BITS
+    return [*parts, numbers.astype(np.float64)]
+
+
+def _large_scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact scores of numbers that double precision can't hold."""
+    total = np.zeros((len(queries), len(vectors)), np.int64)
+    for i, a in enumerate(_limbs(queries)):
+        for j, b in enumerate(_limbs(vectors)):
+            if (i + j) * LIMB_BITS < 64:  # sums wrap at 64 bits, and what lies above them changes nothing
+                total += (a @ b.T).astype(np.int64) << ((i + j) * LIMB_BITS)
+    beyond = np.abs(queries.astype(np.float64)) @ np.abs(vectors.astype(np.float64)).T >= 2.0 ** 62
+    ends = np.iinfo(np.int64)
+    for q, v in np.argwhere(beyond):
+        score = sum(x * y for x, y in zip(queries[q].tolist(), vectors[v].tolist(), strict=True))
+        total[q, v] = min(max(score, ends.min), ends.max)
+    return total
+
+
 def _tile(query_ids: np.ndarray, queries: np.ndarray, vec_ids: np.ndarray, vectors: np.ndarray, cutoffs: dict | None, k: int) -> np.ndarray:
     lists = [x for x in np.array_split(np.arange(queries.shape[1]), LISTS) if len(x)]
-    partial = np.stack([queries[:, x] @ vectors[:, x].T for x in lists]) if lists else np.zeros((1, len(query_ids), len(vec_ids)))
+    short = all(len(_limbs(x)) == 1 for x in (queries, vectors))
+    wide_queries, wide_vectors = queries.astype(np.float64), vectors.astype(np.float64)
+    partial = np.stack([wide_queries[:, x] @ wide_vectors[:, x].T for x in lists]) if lists else np.zeros((1, len(query_ids), len(vec_ids)))
+    total = None if short else _large_scores(queries, vectors)
     other = query_ids[:, None] != vec_ids
     if cutoffs is None:
         kept = np.zeros(other.shape, bool)
         for scores in np.where(other, partial, -np.inf):
             lead = np.argpartition(-scores, min(k, len(vec_ids)) - 1, axis=1)[:, :k]
             np.put_along_axis(kept, lead, True, axis=1)
-    else:
+    elif short:
         least = np.array([cutoffs.get(q, -np.inf) for q in query_ids.tolist()])[:, None]
         kept = partial.max(axis=0) * len(partial) >= least
+    else:  # rounded partial scores can't rule anything out
+        kept = total >= np.array([cutoffs.get(q, np.iinfo(np.int64).min) for q in query_ids.tolist()])[:, None]
     q, v = np.nonzero(kept & other)
-    # Partial scores stay below 2**53, so their sum as integers is exact.
-    return np.stack([query_ids[q], vec_ids[v], partial[:, q, v].astype(np.int64).sum(axis=0)], axis=1)
+    # Short partial scores stay below 2**53, so their sum as integers is exact.
+    scores = partial[:, q, v].astype(np.int64).sum(axis=0) if short else total[q, v]
+    return np.stack([query_ids[q], vec_ids[v], scores], axis=1)
 
 
 def _keep(found: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` best entries of each query."""
-    found = found[np.lexsort((found[:, 1], -found[:, 2], found[:, 0]))]
+    found = found[np.lexsort((found[:, 1], ~found[:, 2], found[:, 0]))]
     if not len(found):
         return found
     heads = np.flatnonzero(np.r_[True, found[1:, 0] != found[:-1, 0]])

@@ -58,3 +58,13 @@ def test_quotations_and_mentions_of_legal_phrases_stay(spark):
             "By using this site you accept the terms of service and everything that they say about visitors. " * 3 + "Thank you."]
     df = spark.createDataFrame([(x,) for x in prose + junk], "text string")
     assert {r["document"]["text"]: r["cleaned"] for r in clean_lines(df).collect()} == {x: x for x in prose} | {x: "" for x in junk}
+
+
+def test_other_scripts_and_wrapped_prose_stay(spark):
+    hindi = "समिति ने मंगलवार को नए पुल पर चर्चा की, जो बसंत की बाढ़ के बाद से बंद था।\n" * 2
+    urdu = "کمیٹی نے منگل کو نئے پل پر بات کی جو سیلاب کے بعد سے بند تھا۔\nکیا مرمت میں اتنا وقت لگے گا؟"
+    wrapped = ("The committee met on a Tuesday to discuss the\nnew bridge, which had been closed since the floods\n"
+               "in spring.\nNobody expected the repairs to take so long, but\nthe budget was small.")
+    menu = "about the team here\ncontact us by mail\nread the old news\nsee all the offers"
+    df = spark.createDataFrame([(x,) for x in (hindi, urdu, wrapped, menu)], "text string")
+    assert {r["document"]["text"]: r["cleaned"] for r in clean_lines(df).collect()} == {hindi: hindi, urdu: urdu, wrapped: wrapped, menu: ""}

@@ -32,5 +32,15 @@ def test_results_equal_those_of_all_pairs(spark, monkeypatch):
         assert sorted(tuple(r) for r in top_k.top_k(df, F.col("vec_id") % 50 == 0).collect()) == brute_force(rows, 5)
 
 
+def test_large_components_are_scored_exactly(spark):
+    rng = random.Random(9)
+    size = lambda: 10.0 ** rng.choice([0, 0, 0, 3, 5.6, 6, 7])
+    rows = [(i, [rng.uniform(-1, 1) * size() for _ in range(9)]) for i in range(400)] + [(1000, [300_000.0] * 9), (1001, [300_000.0] * 8 + [299_999.99])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    assert sorted(tuple(r) for r in top_k.top_k(df, F.col("vec_id") % 50 == 0).collect()) == brute_force(rows, 5)
+    huge = spark.createDataFrame([(0, [1e300, 0.0]), (1, [1.0, 1.0]), (2, [-1e300, 5.0]), (3, [0.0, 7.0])], "vec_id long, embedding array<double>")
+    assert [tuple(r)[2:] for r in top_k.top_k(huge, F.col("vec_id") == 0).orderBy("rank").collect()] == [(1, 2**63 - 1), (3, 0), (2, -(2**63))]
+
+
 def test_empty_table(spark):
     assert top_k.top_k(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
