@@ -101,8 +101,8 @@ def hash_tree(index: DataFrame, folder: str) -> DataFrame:
     """``file``, ``level``, ``number`` and ``hash`` of every node of the replica in ``folder``.
 
     A node's number is its first possible offset over the span of its level, and
-    that of a record its offset.  Records beyond the end of a file, or of a missing
-    file, hash to nothing.
+    that of a record its offset.  Whatever follows the last record counts as one more.
+    Records beyond the end of a file, or of a missing file, hash to nothing.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, data in _files(batches, folder):
@@ -110,6 +110,9 @@ def hash_tree(index: DataFrame, folder: str) -> DataFrame:
             for r in row["records"]:
                 content = (data or b"")[r["offset"]:r["offset"] + r["length"]]
                 nodes.append((RECORDS, r["offset"], r["offset"], hashlib.sha256(content).digest() if content else b""))
+            end = row["records"][-1]["offset"] + row["records"][-1]["length"]
+            rest = (data or b"")[end:]
+            nodes.append((RECORDS, end, end, hashlib.sha256(rest).digest() if rest else b""))
             below = nodes
             for level in reversed(range(RECORDS)):
                 spans: dict[int, list] = {}
@@ -129,7 +132,9 @@ def audit(spark: SparkSession, primary: str, replica: str) -> DataFrame:
 
     Returns ``file``, ``offset``, ``length``, ``page_id`` and the SHA-256 of the
     record in either place (``primary_sha256``, ``replica_sha256``; null where it
-    is missing).  The index is that of ``primary``.
+    is missing).  The index is that of ``primary``.  Bytes after a file's last record
+    have neither length nor page; a file that only the replica has is a row with
+    nothing but its name.
     """
     index = spark.read.parquet(f"{primary}/index")
     trees = [hash_tree(index, folder).checkpoint() for folder in (primary, replica)]
@@ -145,4 +150,12 @@ def audit(spark: SparkSession, primary: str, replica: str) -> DataFrame:
         open_nodes = different.select("file", F.col("number").alias("parent"))
     digest = lambda name: F.when(F.length(name) > 0, F.lower(F.hex(name))).alias(f"{name}_sha256")
     found = different.select("file", F.col("number").alias("offset"), digest("primary"), digest("replica"))
-    return index.join(found, ["file", "offset"]).select("file", "offset", "length", "page_id", "primary_sha256", "replica_sha256")
+    damaged = found.join(index, ["file", "offset"], "left").select("file", "offset", "length", "page_id", "primary_sha256", "replica_sha256")
+    added = _names(spark, replica).join(_names(spark, primary), "file", "left_anti")
+    return damaged.unionByName(added, allowMissingColumns=True)
+
+
+def _names(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive files in a folder; their content isn't read."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
+    return files.select(F.substring_index("path", "/", -1).alias("file"))

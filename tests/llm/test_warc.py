@@ -36,6 +36,11 @@ def test_audit_finds_flipped_cut_and_missing_records(spark, scratch_dir):
             f.seek(-1, 1)
             f.write(bytes([byte ^ 8]))
             hurt.add((r["page_id"], False))
+        f.seek(0, os.SEEK_END)
+        f.write(b"more")
+        hurt.add((None, False))
+    shutil.copy(f"{a}/{cut}", f"{b}/added.warc.gz")
+    hurt.add((None, True))
     end = max(r["offset"] for r in index if r["file"] == cut)
     os.truncate(f"{b}/{cut}", end)
     os.rename(f"{b}/{missing}", f"{scratch_dir}/elsewhere")
