@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,12 @@ def test_payload_epoch_example(spark):
                                "cost string")
     r = en.calendar_payload(df).first()
     assert r["start_epoch"] == 1761987600 and r["start_hour"] == "09" and r["start_ampm"] == "am" and r["uid"] == "u"
+
+
+def test_price_of_a_long_text_takes_time_by_its_length(spark):
+    """Made-up text that names tickets very often but no price."""
+    text = "ticket " * 60_000
+    rows = spark.createDataFrame([("a", text, None), ("b", text + "fee", None)], "title string, description string, cost string")
+    start = time.monotonic()
+    assert [r["paid_status"] for r in enrich.classify_price(rows).orderBy("title").collect()] == ["UNKNOWN", "PAID"]
+    assert time.monotonic() - start < 15
