@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.text import blank_to_null, trim_ws
 from eventloom.operators import scoring
-from eventloom.plans.curation import curated_events
+from eventloom.plans.curation import enriched_events, scored_events, select_publishable
 from eventloom.plans.publishing import new_posts
 from eventloom.sources import ledger as store
-from eventloom.sources.tables import read_table, table_path
+from eventloom.sources.tables import deal, read_table, table_path
 from eventloom.streaming.changelog import current_table, run_changelog, work_folder
 
 
@@ -53,10 +53,9 @@ def latest_fetch_per_url(spark: SparkSession, root: str) -> DataFrame:
 
 def curation_stream(events: DataFrame, model, rules, venues) -> DataFrame:
     """Curated, publishable rows of a stream with their publish key."""
-    cur = curated_events(events, model, rules, venues)
-    keep = (F.col("predicted") == 1) & (F.col("duration_days").isNull() | (F.col("duration_days") <= 60))
     key = F.coalesce(blank_to_null("uid"), blank_to_null("event_id"))
-    return cur.filter(keep).withColumn("publish_key", key).filter(F.col("publish_key").isNotNull())
+    keyed = events.withColumn("publish_key", key).filter(F.col("publish_key").isNotNull())
+    return enriched_events(select_publishable(scored_events(keyed, model)), rules, venues)
 
 
 def publish_batches(spark: SparkSession, ledger: str, writer: str = "curation"):
@@ -83,7 +82,8 @@ def curate_stream(spark: SparkSession, source: str, root: str, work: str, versio
     model = scoring.load_model(read_table(spark, root, "model_terms"), version)
     rules, venues = read_table(spark, root, "keyword_rules"), read_table(spark, root, "venues")
     schema = spark.read.parquet(source).schema
-    stream = curation_stream(file_stream(spark, source, schema), model, rules, venues)
+    # A file is read by few tasks however many events it holds, so they are dealt out before the costly steps.
+    stream = curation_stream(deal(file_stream(spark, source, schema)), model, rules, venues)
     first = F.min_by(F.struct("row_id", "paid_status", "venue_id", "title"), F.struct("scraped_at", "row_id")).alias("kept")
     run_changelog(stream, "publish_key", [first], f"{work}/kept", f"{work}/checkpoint", then=publish_batches(spark, ledger) if ledger else None)
     cur = current_table(spark, f"{work}/kept", "publish_key")

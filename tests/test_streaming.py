@@ -115,3 +115,11 @@ def test_ledger_batches_become_snapshots(spark, scratch_dir):
         assert not store.add_batch(post(100 + i), scratch_dir, f"stream-{i}", most=3)
     assert store.snapshots(spark, scratch_dir) == [1, 2]
     assert sorted(r["post_id"] for r in store.read_current(spark, scratch_dir).collect()) == list(range(7))
+
+
+def test_streamed_events_are_dealt_out(spark, scratch_dir, monkeypatch):
+    root, seen = table_dir("sf0.001"), []
+    monkeypatch.setattr(jobs, "run_changelog", lambda stream, *a, **k: seen.append(stream))
+    monkeypatch.setattr(jobs, "current_table", lambda *a: spark.createDataFrame([], "publish_key string, kept struct<row_id: long, paid_status: string, venue_id: string>"))
+    jobs.curate_stream(spark, table_path(root, "raw_events"), root, scratch_dir)
+    assert "RepartitionByExpression" in seen[0]._jdf.queryExecution().analyzed().toString()
