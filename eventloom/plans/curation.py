@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventloom.functions.text import blank_to_null, is_blank, trim_ws
 from eventloom.operators import enrich, scoring
 from eventloom.operators.venues import match_venues
+from eventloom.session import checkpoint_dir
 from eventloom.plans.events import event_key_col, keep_publishable_duration, normalize_times, with_duration
 from eventloom.sources import sinks
 from eventloom.sources.tables import deal, read_table
@@ -163,11 +164,13 @@ def review_digest(spark: SparkSession, root: str, version: str = scoring.DEFAULT
     """Display rows of each run's selected events, with the run's totals repeated."""
     from eventloom.functions.times import clock_text, with_time
 
-    events, model, rules, venues = load_inputs(spark, root, version)
-    scored = scoring.apply_decision_policy(scoring.score_events(events.filter(~is_blank("title")), model), model)
-    scored = (with_duration(scored)
-              .withColumn("_selected", (F.col("predicted") == 1)
-                          & (F.col("duration_days").isNull() | (F.col("duration_days") <= MAX_DAYS))))
+    events, model, _, _ = load_inputs(spark, root, version)
+    columns = ["run_id", "row_id", "title", "start", "location", "confidence", "needs_review"]
+    selected = (F.col("predicted") == 1) & (F.col("duration_days").isNull() | (F.col("duration_days") <= MAX_DAYS))
+    checkpoint_dir(spark)
+    # Both the totals and the rows are read from one copy, so each event is scored once.
+    scored = scored_events(events.select("run_id", "row_id", "title", "description", "start", "end", "location"), model)
+    scored = scored.select(*columns, selected.alias("_selected")).checkpoint()
     totals = scored.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_all"), F.count_if("_selected").alias("n_selected"),
         F.count_if(F.col("_selected") & F.col("needs_review")).alias("n_selected_review"))

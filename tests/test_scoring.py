@@ -111,3 +111,8 @@ def test_top_terms_and_feature_space_follow_the_weights(spark):
     assert [(r["term"], r["df"]) for r in stats] == sorted(df.items(), key=lambda x: (-x[1], x[0]))[:25]
     assert {r["nnz"] for r in stats} == {sum(df.values())}
     assert {r["n_terms"] for r in stats} == {len(scoring.load_model(read_table(spark, ROOT, "model_terms")).terms)}
+
+
+def test_digest_reads_scored_events_from_one_copy(spark):
+    plan = curation.review_digest(spark, ROOT)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" in plan and "parquet" not in plan
