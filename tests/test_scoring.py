@@ -8,7 +8,9 @@ import unicodedata
 
 from pyspark.sql import functions as F
 
+from eventloom.functions.text import strip_boilerplate
 from eventloom.operators import scoring
+from eventloom.operators.features import with_tfidf
 from eventloom.plans import curation, enrichment
 from eventloom.sources.tables import read_table
 from tests.conftest import table_dir
@@ -116,3 +118,16 @@ def test_top_terms_and_feature_space_follow_the_weights(spark):
 def test_digest_reads_scored_events_from_one_copy(spark):
     plan = curation.review_digest(spark, ROOT)._jdf.queryExecution().optimizedPlan().toString()
     assert "LogicalRDD" in plan and "parquet" not in plan
+
+
+def test_boilerplate_goes_between_neighbours_and_in_any_script(spark):
+    rows = [("room room room", "limited seats"), ("\u00c9room room", "THIS is a Virtual Event today\nbring x"), ("A", "fun. Visit our WEBSITE\nnow")]
+    df = spark.createDataFrame(rows, "title string, description string")
+    found = [r[0] for r in df.select(strip_boilerplate("title", "description")).collect()]
+    assert found == ["seats", "\u00c9room bring x", "A fun."]
+
+
+def test_terms_are_weighed_without_a_list_of_tokens(spark):
+    df = with_tfidf(spark.createDataFrame([("a Caf\u00e9\u2014bar x bar",), (None,), ("\u00e9 bar",)], "text string"), "text", ["bar", "cafe bar", "bar bar"], [1.0] * 3, [1.0] * 3)
+    assert [r["tfidf_ids"] for r in df.collect()] == [[0, 1, 2], [], [0]]
+    assert "regexp_extract_all" not in df._jdf.queryExecution().optimizedPlan().toString()
