@@ -97,3 +97,10 @@ def test_price_of_a_long_text_takes_time_by_its_length(spark):
     start = time.monotonic()
     assert [r["paid_status"] for r in enrich.classify_price(rows).orderBy("title").collect()] == ["UNKNOWN", "PAID"]
     assert time.monotonic() - start < 15
+
+
+def test_price_cues_in_any_script(spark):
+    rows = [("Free\u2014with\u00a0RSVP", None), ("carefree caf\u00e9free", None), ("call 555-1234 555-123-4567 usd", None), ("Nice. Cover is&nbsp;$5! Bye", None), ("no cover", "$0")]
+    df = enrich.extract_cost_text(enrich.classify_price(spark.createDataFrame([("", *r) for r in rows], "title string, description string, cost string")))
+    assert [(r["paid_status"], r["cost_text"]) for r in df.collect()] == [
+        ("FREE", "Free\u2014with\u00a0RSVP".replace("\u00a0", " ")), ("UNKNOWN", None), ("UNKNOWN", "call 555-1234 555-123-4567 usd"), ("PAID", "Cover is $5!".rstrip("!")), ("FREE", "$0")]
