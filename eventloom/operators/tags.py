@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.text import WB_LEFT, WORD
-from eventloom.operators.enrich import event_text
+from eventloom.operators.enrich import MAX_RULE_ROWS, event_text, infer_tags
 from eventloom.sources.tables import deal
 
 # The first word of a text, or its first character if that belongs to no word.
@@ -50,6 +50,12 @@ def match_tags(events: DataFrame, rules: DataFrame, max_tags: int = 5, key: str
 
 
 def with_tags(events: DataFrame, rules: DataFrame, max_tags: int = 5, key: str = "row_id") -> DataFrame:
-    """Adds ``tags``, the names of ``match_tags`` joined by commas; empty when there are none."""
+    """Adds ``tags``, the names of ``match_tags`` joined by commas; empty when there are none.
+
+    A rule table that fits in the plan travels to the events, so no words are shuffled.
+    """
+    tags = rules.where("rule_set = 'tag'").select("ordinal", "name", "terms").distinct()
+    if tags.limit(MAX_RULE_ROWS + 1).count() <= MAX_RULE_ROWS:
+        return infer_tags(events, rules, max_tags).drop("tag_list")
     found = match_tags(events, rules, max_tags, key).select(key, F.array_join("tag_list", ",").alias("tags"))
     return events.join(found, key, "left").withColumn("tags", F.coalesce("tags", F.lit("")))

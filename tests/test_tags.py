@@ -38,3 +38,12 @@ def test_join_and_projection_agree_on_stored_events(spark):
         raw, rules = (read_table(spark, table_dir(folder), name) for name in ("raw_events", "keyword_rules"))
         rows = lambda df: sorted(map(tuple, df.select("row_id", "tags").collect()))
         assert rows(with_tags(raw, rules)) == rows(enrich.infer_tags(raw, rules))
+
+
+def test_few_rules_are_matched_without_moving_events(spark):
+    events = spark.createDataFrame([(1, "Ha ha ha", "r&b, live music", None, None), (2, None, None, None, None)], "row_id long, title string, description string, location string, category array<string>")
+    rules = spark.createDataFrame([("tag", 1, "laugh", [("ha ha", 1)]), ("tag", 2, "music", [("r&b", 1), ("music", 1)])],
+                                  "rule_set string, ordinal int, name string, terms array<struct<term: string, weight: int>>")
+    tagged = with_tags(events, rules)
+    assert {r["row_id"]: r["tags"] for r in tagged.collect()} == {1: "music,laugh", 2: ""}
+    assert "Exchange" not in tagged._jdf.queryExecution().executedPlan().toString()
