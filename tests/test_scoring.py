@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from eventloom.functions.text import strip_boilerplate
 from eventloom.operators import scoring
-from eventloom.operators.features import with_tfidf
+from eventloom.operators.features import fit_vocabulary, with_tfidf
 from eventloom.plans import curation, enrichment
 from eventloom.sources.tables import read_table
 from tests.conftest import table_dir
@@ -131,3 +132,12 @@ def test_terms_are_weighed_without_a_list_of_tokens(spark):
     df = with_tfidf(spark.createDataFrame([("a Caf\u00e9\u2014bar x bar",), (None,), ("\u00e9 bar",)], "text string"), "text", ["bar", "cafe bar", "bar bar"], [1.0] * 3, [1.0] * 3)
     assert [r["tfidf_ids"] for r in df.collect()] == [[0, 1, 2], [], [0]]
     assert "regexp_extract_all" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_vocabulary_counts_documents_without_a_row_per_term(spark):
+    texts = ["Caf\u00e9 bar\u2014bar x bar", "cafe BAR", None, "", "x y", "bar", "\u6771\u4eac bar", "\u6771\u4eac"]
+    found = fit_vocabulary(spark.createDataFrame([(t,) for t in texts], "text string"), "text", min_df=1)
+    counts = Counter(t for text in texts for t in set(terms(text or "")))
+    assert {r["term"]: r["df"] for r in found.collect()} == counts
+    assert all(abs(r["idf"] - math.log(9 / (1 + r["df"])) - 1) < 1e-12 for r in found.collect())
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
