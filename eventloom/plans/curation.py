@@ -104,15 +104,22 @@ def monthly_trends(events: DataFrame, rules: DataFrame, venues: DataFrame) -> Da
 
     An occurrence is an event at one start; its latest scrape gives venue and tags.
     """
+    checkpoint_dir(events.sparkSession)
     fields = ["title", "description", "location", "category"]
-    timed = normalize_times(events.where(~is_blank("title")).withColumn("event_key", event_key_col())).where("start_local is not null")
+    timed = normalize_times(events.where(~is_blank("title")).withColumn("event_key", event_key_col()))
+    # The generator keeps the filter on the start from copying its whole parsing.
+    timed = timed.select("event_key", *fields, "scraped_at", "row_id", F.inline(F.array(F.struct("start_local")))).where("start_local is not null")
     latest = (timed.groupBy("event_key", "start_local").agg(F.max_by(F.struct(*fields), F.struct("scraped_at", "row_id")).alias("row"))
               .select(F.substring(F.col("start_local").cast("string"), 1, 7).alias("month"), "row.*"))
-    tagged = match_venues(enrich.infer_tags(latest, rules), venues)
     tags = F.when(F.size("tag_list") > 0, F.array_distinct("tag_list")).otherwise(F.array(F.lit("(none)")))
-    named = F.concat(F.array(F.struct(F.lit("venue").alias("dimension"), F.coalesce("venue_id", F.lit("(none)")).alias("name"))),
+    named = F.concat(F.array(F.struct(F.lit("venue").alias("dimension"), F.col("location").alias("name"))),
                      F.transform(tags, lambda t: F.struct(F.lit("tag").alias("dimension"), t.alias("name"))))
-    counts = tagged.select("month", F.inline(named)).groupBy("month", "dimension", "name").agg(F.count("*").alias("events"))
+    keys = ["month", "dimension", "name"]
+    # Events are read and tagged once: what follows starts from their counts by location and tag.
+    found = enrich.infer_tags(latest, rules).select("month", F.inline(named)).groupBy(*keys).agg(F.count("*").alias("events")).checkpoint()
+    hosts = match_venues(found.where("dimension = 'venue'"), venues, "name").withColumn("name", F.coalesce("venue_id", F.lit("(none)")))
+    counts = (hosts.groupBy(*keys).agg(F.sum("events").alias("events"))
+              .unionByName(found.where("dimension = 'tag'")).checkpoint())
     totals = counts.where("dimension = 'venue'").groupBy("month").agg(F.sum("events").alias("total"))
     before = counts.select(F.substring(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1).cast("string"), 1, 7).alias("month"),
                            "dimension", "name", F.col("events").alias("previous_events"))

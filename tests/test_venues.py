@@ -75,3 +75,8 @@ def test_monthly_trends_equal_a_plain_count(spark):
     want = {(f"{m // 12:04d}-{m % 12 + 1:02d}", d, name): (n, n / totals[m], counts[m - 1, d, name]) for (m, d, name), n in list(counts.items())}
     found = curation.venue_tag_trends(spark, root).collect()
     assert {tuple(r)[:3]: tuple(r)[3:] for r in found} == want and len(found) == len(want)
+
+
+def test_monthly_trends_read_events_once(spark):
+    plan = curation.venue_tag_trends(spark, table_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" in plan and "parquet" not in plan and "ArrowEvalPython" not in plan
