@@ -141,3 +141,18 @@ def test_vocabulary_counts_documents_without_a_row_per_term(spark):
     assert {r["term"]: r["df"] for r in found.collect()} == counts
     assert all(abs(r["idf"] - math.log(9 / (1 + r["df"])) - 1) < 1e-12 for r in found.collect())
     assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_weights_are_the_same_with_a_joined_vocabulary(spark, monkeypatch):
+    """Also for events whose id repeats, whose terms count together."""
+    events = read_table(spark, ROOT, "raw_events").limit(200)
+    events = events.unionByName(events.limit(20))
+    known = scoring.vocabulary(read_table(spark, ROOT, "model_terms"))
+    weights = lambda df: {(r["row_id"], r["term"]): r["weight"] for r in df.collect()}
+    carried = scoring.long_tfidf(events, known)
+    assert "Join" not in carried._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(scoring, "MAX_VOCABULARY", 10)
+    joined = scoring.long_tfidf(events, known)
+    assert "Join" in joined._jdf.queryExecution().optimizedPlan().toString()
+    found, want = weights(carried), weights(joined)
+    assert found.keys() == want.keys() and all(abs(found[k] - want[k]) < 1e-9 for k in want)
